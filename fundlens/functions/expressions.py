@@ -142,3 +142,13 @@ def lenient_number(c: str | Column) -> Column:
     x = strip_ws(F.translate(col_(c), ",$%", ""))
     ok = x.rlike(_NUMBER)
     return F.when(ok, x.try_cast("double")).otherwise(F.lit(0.0))
+
+
+# Shares are summed as exact decimals: a double sum depends on the order of
+# its terms, which would make "did the total change" tests flip between runs.
+EXACT_SUM_TYPE = "decimal(38,10)"
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Order-independent sum of finite doubles, returned as double."""
+    return F.sum(col_(c).cast(EXACT_SUM_TYPE)).cast("double")

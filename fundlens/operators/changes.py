@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.operators.snapshot import date_index, implied_price
+from fundlens.functions.expressions import exact_sum
+from fundlens.operators.snapshot import SNAPSHOT_CTE, date_index, implied_price
 
 KEY = ["ETF_Ticker", "Holding_Ticker"]
 
 
 def position_sums(snap: DataFrame) -> DataFrame:
     """Shares per run date, fund and security (lots summed)."""
-    return snap.groupBy("Snapshot_Date", *KEY).agg(F.sum("Shares").alias("Shares"))
+    return snap.groupBy("Snapshot_Date", *KEY).agg(exact_sum("Shares").alias("Shares"))
 
 
 def _delta_columns(df: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def position_delta(today: DataFrame, prev: DataFrame) -> DataFrame:
     Lots are summed first so the full outer join is one-to-one; a pair that
     is missing on one side counts 0 there, so opens and exits appear.
     """
-    t = today.groupBy(*KEY).agg(F.sum("Shares").alias("Shares_Today"))
-    p = prev.groupBy(*KEY).agg(F.sum("Shares").alias("Shares_Prev"))
+    t = today.groupBy(*KEY).agg(exact_sum("Shares").alias("Shares_Today"))
+    p = prev.groupBy(*KEY).agg(exact_sum("Shares").alias("Shares_Prev"))
     out = _delta_columns(t.join(p, KEY, "full_outer"))
     return out.select(*KEY, "Shares_Today", "Shares_Prev", "Delta_Shares")
 
@@ -151,9 +152,95 @@ def security_flows(signals: DataFrame, by_date: bool = False) -> DataFrame:
     """Net share flow per security across the funds whose positions changed."""
     keys = (["Snapshot_Date"] if by_date else []) + ["Holding_Ticker"]
     out = (signals.groupBy(*keys)
-           .agg(F.sum("Delta_Shares").alias("Total_Net_Shares"),
+           .agg(exact_sum("Delta_Shares").alias("Total_Net_Shares"),
                 F.count_distinct("ETF_Ticker").alias("ETF_Count_Changed"),
                 F.avg("Delta_Price_Pct").alias("Avg_Price_Change_Pct")))
     if by_date:
         return out
     return out.orderBy(F.col("Total_Net_Shares").desc(), "Holding_Ticker")
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the change queries.
+
+_SUMS_CTE = f"""{SNAPSHOT_CTE},
+sums AS (SELECT Snapshot_Date, ETF_Ticker, Holding_Ticker, CAST(sum(CAST(Shares AS DECIMAL(38,10))) AS DOUBLE) AS Shares
+         FROM snap GROUP BY ALL),
+cal AS (SELECT D, lag(D) OVER (ORDER BY D) AS P FROM run_dates),
+two AS (SELECT max(D) AS D, max(P) FILTER (WHERE D = (SELECT max(D) FROM run_dates)) AS P
+        FROM cal)"""
+
+POSITION_CHANGES_ALL_DAYS_SQL = f"""WITH {_SUMS_CTE},
+t AS (SELECT c.D, c.P, s.ETF_Ticker, s.Holding_Ticker, s.Shares
+      FROM cal c JOIN sums s ON s.Snapshot_Date = c.D WHERE c.P IS NOT NULL),
+p AS (SELECT c.D, c.P, s.ETF_Ticker, s.Holding_Ticker, s.Shares
+      FROM cal c JOIN sums s ON s.Snapshot_Date = c.P),
+j AS (
+  SELECT coalesce(t.D, p.D) AS Snapshot_Date, coalesce(t.P, p.P) AS Prev_Date,
+         coalesce(t.ETF_Ticker, p.ETF_Ticker) AS ETF_Ticker,
+         coalesce(t.Holding_Ticker, p.Holding_Ticker) AS Holding_Ticker,
+         coalesce(t.Shares, 0) AS Shares_Today, coalesce(p.Shares, 0) AS Shares_Prev
+  FROM t FULL OUTER JOIN p ON t.D = p.D AND t.ETF_Ticker = p.ETF_Ticker
+                          AND t.Holding_Ticker = p.Holding_Ticker
+)
+SELECT *, round_even(Shares_Today - Shares_Prev, 4) AS Delta_Shares
+FROM j WHERE round_even(Shares_Today - Shares_Prev, 4) <> 0"""
+
+POSITION_DELTA_SQL = f"""WITH {_SUMS_CTE},
+t AS (SELECT ETF_Ticker, Holding_Ticker, Shares FROM sums
+      WHERE Snapshot_Date = (SELECT D FROM two)),
+p AS (SELECT ETF_Ticker, Holding_Ticker, Shares FROM sums
+      WHERE Snapshot_Date = (SELECT P FROM two)),
+j AS (
+  SELECT coalesce(t.ETF_Ticker, p.ETF_Ticker) AS ETF_Ticker,
+         coalesce(t.Holding_Ticker, p.Holding_Ticker) AS Holding_Ticker,
+         coalesce(t.Shares, 0) AS Shares_Today, coalesce(p.Shares, 0) AS Shares_Prev
+  FROM t FULL OUTER JOIN p ON t.ETF_Ticker = p.ETF_Ticker
+                          AND t.Holding_Ticker = p.Holding_Ticker
+)
+SELECT ETF_Ticker, Holding_Ticker, Shares_Today, Shares_Prev,
+       round_even(Shares_Today - Shares_Prev, 4) AS Delta_Shares
+FROM j WHERE round_even(Shares_Today - Shares_Prev, 4) <> 0"""
+
+_SIGNAL_CASE = """CASE WHEN Delta_Shares > 0 AND Delta_Price_Pct > 0 THEN '1_buy_into_strength'
+       WHEN Delta_Shares > 0 AND Delta_Price_Pct < 0 THEN '2_buy_the_dip'
+       WHEN Delta_Shares < 0 AND Delta_Price_Pct > 0 THEN '3_sell_into_strength'
+       WHEN Delta_Shares < 0 AND Delta_Price_Pct < 0 THEN '4_sell_into_weakness'
+       ELSE '5_no_clear_signal' END"""
+
+_IMPLIED = """ip AS (SELECT *, CASE WHEN Market_Value IS NULL THEN NULL WHEN Shares > 0
+                          THEN Market_Value / Shares ELSE 0 END AS IP FROM snap)"""
+
+PRICE_VOLUME_SIGNALS_SQL = f"""WITH {_SUMS_CTE}, {_IMPLIED},
+j AS (
+  SELECT a.ETF_Ticker, a.Holding_Ticker, a.Shares AS Shares_T1, a.IP AS Implied_Price_T1,
+         b.Shares AS Shares_T, b.IP AS Implied_Price_T, b.Shares - a.Shares AS Delta_Shares,
+         CASE WHEN a.IP > 0 THEN (b.IP - a.IP) / a.IP ELSE 0 END AS Delta_Price_Pct
+  FROM ip a JOIN ip b ON a.ETF_Ticker = b.ETF_Ticker AND a.Holding_Ticker = b.Holding_Ticker
+  WHERE a.Snapshot_Date = (SELECT P FROM two) AND b.Snapshot_Date = (SELECT D FROM two)
+)
+SELECT *, {_SIGNAL_CASE} AS Flow_Signal FROM j WHERE Delta_Shares <> 0"""
+
+SIGNALS_ALL_DAYS_SQL = f"""WITH {_SUMS_CTE}, {_IMPLIED},
+j AS (
+  SELECT c.D AS Snapshot_Date, c.P AS Prev_Date, a.ETF_Ticker, a.Holding_Ticker,
+         a.Shares AS Shares_T1, a.IP AS Implied_Price_T1, b.Shares AS Shares_T,
+         b.IP AS Implied_Price_T, b.Shares - a.Shares AS Delta_Shares,
+         CASE WHEN a.IP > 0 THEN (b.IP - a.IP) / a.IP ELSE 0 END AS Delta_Price_Pct
+  FROM cal c JOIN ip a ON a.Snapshot_Date = c.P
+  JOIN ip b ON b.Snapshot_Date = c.D AND a.ETF_Ticker = b.ETF_Ticker
+           AND a.Holding_Ticker = b.Holding_Ticker
+)
+SELECT *, {_SIGNAL_CASE} AS Flow_Signal FROM j WHERE Delta_Shares <> 0"""
+
+SECURITY_FLOWS_SQL = f"""WITH s AS ({PRICE_VOLUME_SIGNALS_SQL})
+SELECT Holding_Ticker, CAST(sum(CAST(Delta_Shares AS DECIMAL(38,10))) AS DOUBLE) AS Total_Net_Shares,
+       count(DISTINCT ETF_Ticker)::BIGINT AS ETF_Count_Changed,
+       avg(Delta_Price_Pct) AS Avg_Price_Change_Pct
+FROM s GROUP BY ALL"""
+
+SECURITY_FLOWS_ALL_DAYS_SQL = f"""WITH s AS ({SIGNALS_ALL_DAYS_SQL})
+SELECT Snapshot_Date, Holding_Ticker, CAST(sum(CAST(Delta_Shares AS DECIMAL(38,10))) AS DOUBLE) AS Total_Net_Shares,
+       count(DISTINCT ETF_Ticker)::BIGINT AS ETF_Count_Changed,
+       avg(Delta_Price_Pct) AS Avg_Price_Change_Pct
+FROM s GROUP BY ALL"""

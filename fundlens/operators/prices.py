@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, StringType, StructField,
                                StructType)
 
+from fundlens.functions.expressions import exact_sum
+from fundlens.operators.snapshot import SNAPSHOT_CTE
+
 BAR_FIELDS = [("T", "Ticker", StringType()), ("c", "Price", DoubleType()),
               ("o", "Open", DoubleType()), ("h", "High", DoubleType()),
               ("l", "Low", DoubleType()), ("v", "Volume", DoubleType()),
@@ -98,7 +101,68 @@ ENRICHED_COLUMNS = ["Snapshot_Date", "Price_Date", "ETF_Ticker", "Holding_Ticker
 def daily_security_totals(enriched: DataFrame) -> DataFrame:
     """Per run date and security: summed shares and that day's bar."""
     agg = (enriched.groupBy("Snapshot_Date", "Holding_Ticker")
-           .agg(F.sum("Shares").alias("Total_Market_Shares"),
+           .agg(exact_sum("Shares").alias("Total_Market_Shares"),
                 *[F.max(c).alias(c) for c in PRICE_COLUMNS]))
     return agg.select(F.col("Snapshot_Date").alias("Record_Date"), "Holding_Ticker",
                       "Total_Market_Shares", *PRICE_COLUMNS)
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the price queries.
+
+BARS_CTE = """
+bars AS (
+  SELECT r.response_id, r.Price_Date, r.requested_at,
+         b->>'T' AS Ticker, CAST(b->>'c' AS DOUBLE) AS Price, CAST(b->>'o' AS DOUBLE) AS Open,
+         CAST(b->>'h' AS DOUBLE) AS High, CAST(b->>'l' AS DOUBLE) AS Low,
+         CAST(b->>'v' AS DOUBLE) AS Volume, CAST(b->>'vw' AS DOUBLE) AS VWAP
+  FROM price_responses r,
+       unnest(CAST(json_extract(try_cast(r.body AS JSON), '$.results') AS JSON[])) AS t(b)
+  WHERE r.status = 200
+),
+best_bars AS (
+  SELECT Price_Date, Ticker,
+         arg_max({'Price': Price, 'Open': Open, 'High': High, 'Low': Low, 'Volume': Volume,
+                  'VWAP': VWAP}, (requested_at, response_id)) AS b
+  FROM bars GROUP BY ALL
+)"""
+
+LOADED_BARS_SQL = f"WITH {BARS_CTE}\nSELECT * FROM bars"
+
+PRICE_DATE_CTE = """
+price_dates AS (
+  SELECT d.Snapshot_Date,
+         (SELECT max(b.Price_Date) FROM (SELECT DISTINCT Price_Date FROM bars) b
+          WHERE b.Price_Date BETWEEN d.Snapshot_Date - 4 AND d.Snapshot_Date) AS Price_Date
+  FROM (SELECT DISTINCT Snapshot_Date FROM holding_lots) d
+)"""
+
+RESOLVED_PRICE_DATES_SQL = f"WITH {BARS_CTE}, {PRICE_DATE_CTE}\nSELECT * FROM price_dates"
+
+
+ENRICHED_CTE = f"""{SNAPSHOT_CTE}, {BARS_CTE}, {PRICE_DATE_CTE},
+priced AS (
+  SELECT s.*, p.Price_Date, bb.b.Price AS Price, bb.b.Open AS Open, bb.b.High AS High,
+         bb.b.Low AS Low, bb.b.Volume AS Volume, bb.b.VWAP AS VWAP
+  FROM snap s JOIN price_dates p USING (Snapshot_Date)
+  LEFT JOIN best_bars bb ON bb.Price_Date = p.Price_Date AND bb.Ticker = s.Holding_Ticker
+),
+enriched AS (
+  SELECT Snapshot_Date, Price_Date, ETF_Ticker, Holding_Ticker, Holding_Name, Weight_Percent,
+         source_path, line_no, Shares,
+         CASE WHEN Price_Date IS NULL THEN Market_Value ELSE Shares * Price END AS Market_Value,
+         Market_Value AS Reported_Market_Value, Price, Open, High, Low, Volume, VWAP
+  FROM priced
+)"""
+
+ENRICHED_SNAPSHOT_SQL = f"""WITH {ENRICHED_CTE}
+SELECT Snapshot_Date, Price_Date, ETF_Ticker, Holding_Ticker, source_path, line_no, Shares,
+       Market_Value, Reported_Market_Value, Price, Open, High, Low, Volume, VWAP
+FROM enriched"""
+
+DAILY_TOTALS_SQL = f"""WITH {ENRICHED_CTE}
+SELECT Snapshot_Date AS Record_Date, Holding_Ticker,
+       CAST(sum(CAST(Shares AS DECIMAL(38,10))) AS DOUBLE) AS Total_Market_Shares,
+       max(Price) AS Price, max(Open) AS Open, max(High) AS High, max(Low) AS Low,
+       max(Volume) AS Volume, max(VWAP) AS VWAP
+FROM enriched GROUP BY ALL"""

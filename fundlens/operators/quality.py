@@ -89,3 +89,32 @@ def report_lag(reports: DataFrame) -> DataFrame:
     """Weekdays from each report's file date to its run date (999 if unknown)."""
     return reports.select("Report_Date", "ETF_Ticker", "File_Date", "loaded_at",
                           business_day_lag("File_Date", "Report_Date").alias("Days_Lag"))
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+
+FRESHNESS_TREND_SQL = """
+WITH latest AS (
+  SELECT ETF_Ticker, Report_Date,
+         arg_max(Status, (loaded_at, Row_Count, Status)) AS Status
+  FROM fund_reports GROUP BY ALL
+)
+SELECT ETF_Ticker, count(*)::BIGINT AS Runs,
+       count_if(Status = 'fresh')::BIGINT AS Fresh,
+       count_if(Status = 'stale')::BIGINT AS Stale,
+       count_if(Status = 'anomalous')::BIGINT AS Anomalous,
+       count_if(Status = 'unknown')::BIGINT AS Unknown,
+       count_if(Status IN ('read_failed', 'missing_ticker_column'))::BIGINT AS Failed,
+       max(Report_Date) AS Last_Report_Date,
+       arg_max(Status, Report_Date) AS Last_Status
+FROM latest GROUP BY ALL"""
+
+REPORT_LAG_SQL = """
+SELECT Report_Date, ETF_Ticker, File_Date, loaded_at,
+       CASE WHEN File_Date IS NULL THEN 999 ELSE CAST(
+         (SELECT count(*) FROM range(least(File_Date, Report_Date), greatest(File_Date, Report_Date),
+                                     INTERVAL 1 DAY) t(d)
+          WHERE isodow(d) <= 5) * CASE WHEN File_Date > Report_Date THEN -1 ELSE 1 END
+       AS INTEGER) END AS Days_Lag
+FROM fund_reports"""

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions.expressions import (business_day_lag,
+from fundlens.functions.expressions import (business_day_lag, exact_sum,
                                             is_finite_positive,
                                             normalize_ticker)
 
@@ -148,7 +148,7 @@ def fund_as_of(snap: DataFrame, reports: DataFrame) -> DataFrame:
 def security_totals(snap: DataFrame) -> DataFrame:
     """Shares summed per run date and security (partial aggregation first)."""
     return (snap.groupBy("Snapshot_Date", "Holding_Ticker")
-            .agg(F.sum("Shares").alias("Total_Market_Shares")))
+            .agg(exact_sum("Shares").alias("Total_Market_Shares")))
 
 
 def contribution_ratio(snap: DataFrame) -> DataFrame:
@@ -233,10 +233,10 @@ def ownership_concentration(snap: DataFrame) -> DataFrame:
     by every fund costs one row per fund in the second aggregation.
     """
     per_fund = (snap.groupBy("Snapshot_Date", "Holding_Ticker", "ETF_Ticker")
-                .agg(F.sum("Shares").alias("fund_shares")))
+                .agg(exact_sum("Shares").alias("fund_shares")))
     out = (per_fund.groupBy("Snapshot_Date", "Holding_Ticker")
            .agg(F.count(F.lit(1)).alias("Holders"),
-                F.sum("fund_shares").alias("Total_Market_Shares"),
+                exact_sum("fund_shares").alias("Total_Market_Shares"),
                 F.min_by(F.struct("ETF_Ticker", "fund_shares"),
                          F.struct(-F.col("fund_shares"), F.col("ETF_Ticker")))
                 .alias("top")))
@@ -251,7 +251,7 @@ def approx_holder_counts(snap: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct holders per date and security (HyperLogLog++)."""
     out = (snap.groupBy("Snapshot_Date", "Holding_Ticker")
            .agg(F.approx_count_distinct("ETF_Ticker", rsd).alias("est"),
-                F.sum("Shares").alias("Total_Market_Shares")))
+                exact_sum("Shares").alias("Total_Market_Shares")))
     return out.select(
         "Snapshot_Date", "Holding_Ticker",
         F.greatest(F.col("est"), F.lit(1)).cast("long").alias("Approx_Holders"),
@@ -285,3 +285,114 @@ def require_two_dates(df: DataFrame, date_col: str = "Snapshot_Date",
 
 def lit_date(d: dt.date) -> Column:
     return F.lit(d).cast("date")
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the snapshot queries return.
+# Tests run it over the same tables, registered as views under their names.
+
+_WS_CLASS = r"[\t\n\x0b\x0c\r\x1c-\x1f\x85\p{Z}]"
+
+SNAPSHOT_CTE = rf"""
+lots AS (
+  SELECT * FROM holding_lots
+  QUALIFY row_number() OVER (PARTITION BY source_path, line_no, loaded_at) = 1
+),
+run_dates AS (SELECT DISTINCT Snapshot_Date AS D FROM holding_lots),
+fund_loads AS (
+  SELECT ETF_Ticker, Snapshot_Date AS S, max(loaded_at) AS L
+  FROM holding_lots GROUP BY ETF_Ticker, Snapshot_Date
+),
+sources AS (
+  SELECT r.D, f.ETF_Ticker, max(f.S) AS S
+  FROM run_dates r JOIN fund_loads f ON f.S <= r.D
+  GROUP BY r.D, f.ETF_Ticker
+),
+merged AS (
+  SELECT s.D AS Snapshot_Date, s.S AS Source_Date, l.ETF_Ticker, l.Holding_Ticker,
+         l.Holding_Name, l.Shares, l.Market_Value, l.Weight_Percent, l.source_path,
+         l.line_no, l.loaded_at
+  FROM sources s
+  JOIN fund_loads f ON f.ETF_Ticker = s.ETF_Ticker AND f.S = s.S
+  JOIN lots l ON l.ETF_Ticker = s.ETF_Ticker AND l.Snapshot_Date = s.S
+             AND l.loaded_at = f.L
+),
+snap AS (
+  SELECT * REPLACE (upper(regexp_replace(Holding_Ticker,
+           '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')) AS Holding_Ticker)
+  FROM merged
+  WHERE Shares > 0 AND NOT isnan(Shares) AND NOT isinf(Shares)
+)"""
+
+MERGED_HOLDINGS_SQL = f"WITH {SNAPSHOT_CTE}\nSELECT * FROM merged"
+
+NORMALIZED_POSITIONS_SQL = rf"""
+SELECT * REPLACE (upper(regexp_replace(Holding_Ticker,
+         '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')) AS Holding_Ticker)
+FROM holding_lots
+WHERE Shares > 0 AND NOT isnan(Shares) AND NOT isinf(Shares)"""
+
+CONTRIBUTION_RATIO_SQL = f"""WITH {SNAPSHOT_CTE},
+totals AS (SELECT Snapshot_Date, Holding_Ticker, CAST(sum(CAST(Shares AS DECIMAL(38,10))) AS DOUBLE) AS Total_Market_Shares
+           FROM snap GROUP BY ALL)
+SELECT s.Snapshot_Date, s.ETF_Ticker, s.Holding_Ticker, s.source_path, s.line_no,
+       s.Shares, t.Total_Market_Shares, s.Shares / t.Total_Market_Shares AS Contribution_Ratio
+FROM snap s JOIN totals t USING (Snapshot_Date, Holding_Ticker)"""
+
+_LAG_SQL = """CASE WHEN {a} IS NULL THEN 999 ELSE CAST(
+  (5 * ((date_diff('day', DATE '1970-01-05', {r}) - ((date_diff('day', DATE '1970-01-05', {r}) % 7 + 7) % 7)) // 7)
+   + least((date_diff('day', DATE '1970-01-05', {r}) % 7 + 7) % 7, 5))
+  - (5 * ((date_diff('day', DATE '1970-01-05', {a}) - ((date_diff('day', DATE '1970-01-05', {a}) % 7 + 7) % 7)) // 7)
+   + least((date_diff('day', DATE '1970-01-05', {a}) % 7 + 7) % 7, 5)) AS INTEGER) END"""
+
+AS_OF_CTE = """as_of AS (
+  SELECT Report_Date, ETF_Ticker, arg_max(File_Date, (loaded_at, File_Date)) AS As_Of_Date
+  FROM fund_reports GROUP BY ALL
+)"""
+
+FUND_AS_OF_SQL = f"""WITH {SNAPSHOT_CTE}, {AS_OF_CTE}
+SELECT f.Snapshot_Date, f.ETF_Ticker, a.As_Of_Date
+FROM (SELECT DISTINCT Snapshot_Date, ETF_Ticker FROM snap) f
+LEFT JOIN as_of a ON a.Report_Date = f.Snapshot_Date AND a.ETF_Ticker = f.ETF_Ticker"""
+
+RISK_SUMMARY_SQL = f"""WITH {SNAPSHOT_CTE}, {AS_OF_CTE},
+totals AS (SELECT Snapshot_Date, Holding_Ticker, CAST(sum(CAST(Shares AS DECIMAL(38,10))) AS DOUBLE) AS T
+           FROM snap GROUP BY ALL),
+flagged AS (
+  SELECT s.Snapshot_Date, s.ETF_Ticker,
+         s.Shares / t.T >= 0.05
+         AND {_LAG_SQL.format(a="a.As_Of_Date", r="s.Snapshot_Date")} >= 3 AS risk
+  FROM snap s JOIN totals t USING (Snapshot_Date, Holding_Ticker)
+  LEFT JOIN as_of a ON a.Report_Date = s.Snapshot_Date AND a.ETF_Ticker = s.ETF_Ticker
+)
+SELECT Snapshot_Date, count(*)::BIGINT AS Lots, count_if(risk)::BIGINT AS Risk_Lots,
+       count(DISTINCT CASE WHEN risk THEN ETF_Ticker END)::BIGINT AS Risk_Funds
+FROM flagged GROUP BY ALL"""
+
+LATEST_DATES_SQL = """
+SELECT Snapshot_Date, CAST(row_number() OVER (ORDER BY Snapshot_Date DESC) AS INTEGER) AS Date_Rank
+FROM (SELECT DISTINCT Snapshot_Date FROM holding_lots)
+ORDER BY Snapshot_Date DESC LIMIT 2"""
+
+COVERAGE_GAPS_SQL = f"""WITH {SNAPSHOT_CTE},
+idx AS (SELECT D, row_number() OVER (ORDER BY D) AS i FROM run_dates)
+SELECT s.D AS Snapshot_Date, s.ETF_Ticker, s.S AS Source_Date,
+       CAST((SELECT count(*) FROM run_dates r WHERE r.D > s.S AND r.D <= s.D) AS INTEGER)
+         AS Days_Carried
+FROM sources s WHERE s.S < s.D"""
+
+OWNERSHIP_CONCENTRATION_SQL = f"""WITH {SNAPSHOT_CTE},
+per_fund AS (SELECT Snapshot_Date, Holding_Ticker, ETF_Ticker,
+                    CAST(sum(CAST(Shares AS DECIMAL(38,10))) AS DOUBLE) AS fs
+             FROM snap GROUP BY ALL)
+SELECT Snapshot_Date, Holding_Ticker, count(*)::BIGINT AS Holders,
+       CAST(sum(CAST(fs AS DECIMAL(38,10))) AS DOUBLE) AS Total_Market_Shares,
+       arg_min(ETF_Ticker, (-fs, ETF_Ticker)) AS Top_Fund,
+       max(fs) / CAST(sum(CAST(fs AS DECIMAL(38,10))) AS DOUBLE) AS Top_Fund_Share
+FROM per_fund GROUP BY ALL"""
+
+IMPLIED_PRICE_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT Snapshot_Date, ETF_Ticker, Holding_Ticker, source_path, line_no, Shares, Market_Value,
+       CASE WHEN Market_Value IS NULL THEN NULL WHEN Shares > 0 THEN Market_Value / Shares
+            ELSE 0 END AS Implied_Price
+FROM snap"""
