@@ -90,8 +90,13 @@ def fund_sources(lots: DataFrame, dates: DateList = None) -> DataFrame:
 
 
 def dedupe_lots(lots: DataFrame) -> DataFrame:
-    """Rows equal in source path, line and load time are copies: keep one."""
-    return lots.dropDuplicates(LOT_IDENTITY)
+    """Rows equal in source path, line and load time are copies: keep one.
+
+    Because such rows are equal in every column, a plain ``distinct`` is
+    exact; it plans as a hash aggregate with map-side combining, whereas
+    keeping the first row per identity key would need a sort aggregate.
+    """
+    return lots.distinct()
 
 
 def merge_holdings(lots: DataFrame, dates: DateList = None) -> DataFrame:
