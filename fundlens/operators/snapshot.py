@@ -351,7 +351,8 @@ _LAG_SQL = """CASE WHEN {a} IS NULL THEN 999 ELSE CAST(
    + least((date_diff('day', DATE '1970-01-05', {a}) % 7 + 7) % 7, 5)) AS INTEGER) END"""
 
 AS_OF_CTE = """as_of AS (
-  SELECT Report_Date, ETF_Ticker, arg_max(File_Date, (loaded_at, File_Date)) AS As_Of_Date
+  SELECT Report_Date, ETF_Ticker,
+         arg_max({'d': File_Date}, (loaded_at, File_Date)).d AS As_Of_Date
   FROM fund_reports GROUP BY ALL
 )"""
 
