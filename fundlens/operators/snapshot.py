@@ -102,16 +102,23 @@ def dedupe_lots(lots: DataFrame) -> DataFrame:
 def merge_holdings(lots: DataFrame, dates: DateList = None) -> DataFrame:
     """Per run date, every fund's latest good load, values unchanged.
 
-    Columns: Snapshot_Date, Source_Date and the lot columns.
+    Columns: Snapshot_Date, Source_Date and the lot columns.  Only the loads
+    that serve some requested run date are read: for given dates their
+    source dates (one value per day) become a literal filter that prunes
+    dated partitions, and a semi-join on the load keys drops superseded
+    loads before the de-duplication shuffle.
     """
     wanted = _as_dates(dates)
     src = fund_sources(lots, wanted).select(
         "Snapshot_Date", "ETF_Ticker", "Source_Date", "loaded_at")
-    body = lots
+    keys = src.select("ETF_Ticker", "Source_Date", "loaded_at").distinct()
+    body = lots.select(["Snapshot_Date"] + LOT_COLUMNS).withColumnRenamed(
+        "Snapshot_Date", "Source_Date")
     if wanted is not None:
-        body = body.filter(F.col("Snapshot_Date") <= F.lit(max(wanted)))
-    body = dedupe_lots(body.select(["Snapshot_Date"] + LOT_COLUMNS))
-    body = body.withColumnRenamed("Snapshot_Date", "Source_Date")
+        needed = [r[0] for r in keys.select("Source_Date").distinct().collect()]
+        body = body.filter(F.col("Source_Date").isin(needed))
+    body = body.join(keys, ["ETF_Ticker", "Source_Date", "loaded_at"], "left_semi")
+    body = dedupe_lots(body)
     joined = src.join(body, ["ETF_Ticker", "Source_Date", "loaded_at"])
     return joined.select("Snapshot_Date", "Source_Date", *LOT_COLUMNS)
 

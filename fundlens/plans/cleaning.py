@@ -35,15 +35,28 @@ class CleanRun:
     lots: DataFrame
 
 
-def plan_clean(files: DataFrame) -> CleanRun:
-    """Build the cleaning plan over a fund_files-like table."""
+def plan_clean(files: DataFrame, persist: bool = False) -> CleanRun:
+    """Build the cleaning plan over a fund_files-like table.
+
+    With ``persist`` the decoded line and sheet tables, which feed header
+    detection, parsing and the as-of search, are materialized once (memory,
+    then disk) before anything reads them, so concurrent broadcast stages do
+    not each decode the raw files again; the caller unpersists them.
+    """
     kept = raw_files.file_list(files)
     lines = raw_files.scan_raw_files(files)
     sheets = raw_files.scan_workbooks(files)
+    if persist:
+        lines, sheets = lines.persist(), sheets.persist()
+        lines.count()
+        sheets.count()
     headers = clean.detect_header(clean.header_candidates(lines, sheets))
     text_recs = clean.parse_delimited(lines, headers)
     book_recs = clean.workbook_records(sheets, headers)
     records = text_recs.unionByName(book_recs)
+    if persist:
+        records = records.persist()
+        records.count()
     positions = clean.column_positions(records)
     harmonized = clean.harmonize_columns(records)
     junk_free = clean.drop_junk_rows(harmonized)
@@ -69,10 +82,14 @@ def clean_provider_files(files: DataFrame, lots_path: str | None = None,
     written as one ordered CSV file.  Unreadable files never fail the run:
     they surface as ``read_failed`` rows of the report.
     """
-    run = plan_clean(files)
     if lots_path is None:
-        return run.lots
-    write_dated(run.lots, lots_path, "Snapshot_Date")
-    if report_folder is not None:
-        export_csv(run.freshness, report_folder, "data_freshness_report.csv")
+        return plan_clean(files).lots
+    run = plan_clean(files, persist=True)
+    try:
+        write_dated(run.lots, lots_path, "Snapshot_Date")
+        if report_folder is not None:
+            export_csv(run.freshness, report_folder, "data_freshness_report.csv")
+    finally:
+        for df in (run.records, run.lines, run.sheets):
+            df.unpersist()
     return files.sparkSession.read.parquet(lots_path).select(LOT_COLUMNS)
