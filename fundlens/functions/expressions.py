@@ -141,7 +141,10 @@ def lenient_number(c: str | Column) -> Column:
     """
     x = strip_ws(F.translate(col_(c), ",$%", ""))
     ok = x.rlike(_NUMBER)
-    return F.when(ok, x.try_cast("double")).otherwise(F.lit(0.0))
+    nan = F.lower(x).isin("+nan", "-nan")
+    return (F.when(nan, F.lit(float("nan")))
+            .when(ok, F.coalesce(x.try_cast("double"), F.lit(0.0)))
+            .otherwise(F.lit(0.0)))
 
 
 # Shares are summed as exact decimals: a double sum depends on the order of

@@ -58,7 +58,9 @@ def export_csv(df: DataFrame, folder: str, file_name: str) -> str:
     stage = scratch_path(spark, "export")
     (df.coalesce(1).write.mode("overwrite")
      .option("header", True).option("escape", '"').option("encoding", "UTF-8")
-     .option("nullValue", "").option("emptyValue", '""').csv(stage))
+     .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(stage))
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     src_dir = jvm.org.apache.hadoop.fs.Path(stage)
