@@ -9,9 +9,6 @@ exist.
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +29,9 @@ def build_daily_snapshot(lots: DataFrame, fund_reports: DataFrame, out: str,
                          dates=None) -> dict[str, DataFrame]:
     """Write the analysed snapshot per run date; report risk and ratio checks."""
     snap = snapshot.daily_snapshot(lots, fund_reports, dates)
-    counts = write_snapshot(snap, f"{out}/{SNAPSHOT_TABLE}")
+    run_dates = snapshot._as_dates(dates) or [
+        r[0] for r in lots.select("Snapshot_Date").distinct().collect()]
+    counts = write_snapshot(snap, f"{out}/{SNAPSHOT_TABLE}", dates=run_dates)
     stored = _spark(lots).read.parquet(f"{out}/{SNAPSHOT_TABLE}")
     if dates is not None:
         stored = stored.filter(F.col("Snapshot_Date").isin(snapshot._as_dates(dates)))
@@ -71,13 +70,15 @@ def import_history(history: DataFrame, path: str) -> None:
 
 
 def upsert_stored_history(spark: SparkSession, path: str, rows: DataFrame,
-                          stage: str) -> DataFrame:
+                          stage: str, touched=None) -> DataFrame:
     """Upsert rows into the stored history, rewriting only touched dates.
 
-    The merged rows of the touched dates are staged to ``stage`` first, so
-    the partition overwrite never reads the files it replaces.
+    ``touched`` lists the dates the rows may carry (found from ``rows`` when
+    not given).  The merged rows of those dates are staged to ``stage``
+    first, so the partition overwrite never reads the files it replaces.
     """
-    touched = [r[0] for r in rows.select("Record_Date").distinct().collect()]
+    if touched is None:
+        touched = [r[0] for r in rows.select("Record_Date").distinct().collect()]
     if not touched:
         return spark.read.parquet(path)
     current = spark.read.parquet(path).filter(F.col("Record_Date").isin(touched))
@@ -94,7 +95,7 @@ def update_security_history(lots: DataFrame, responses: DataFrame, history_path:
         run_date = lots.agg(F.max("Snapshot_Date")).first()[0]
     rows = history_rollup(lots, responses, [run_date])
     return upsert_stored_history(_spark(lots), history_path, rows,
-                                 f"{stage_root}/stage-{run_date}")
+                                 f"{stage_root}/stage-{run_date}", touched=[run_date])
 
 
 def backfill_security_history(lots: DataFrame, responses: DataFrame, history_path: str,
@@ -114,7 +115,8 @@ def backfill_security_history(lots: DataFrame, responses: DataFrame, history_pat
     for i in range(0, len(todo), size):
         batch = todo[i:i + size]
         rows = history_rollup(lots, responses, batch)
-        upsert_stored_history(spark, history_path, rows, f"{state_path}/stage-{i}")
+        upsert_stored_history(spark, history_path, rows, f"{state_path}/stage-{i}",
+                              touched=batch)
         _ledger_append(spark, f"{state_path}/ledger", batch, i)
     return spark.read.parquet(history_path).select(HISTORY_COLUMNS)
 
@@ -222,17 +224,3 @@ def discover_links_job(pages: DataFrame, out: str) -> DataFrame:
     ranked = crawl.discover_holding_links(pages)
     ranked.write.mode("overwrite").parquet(f"{out}/ranked_candidates")
     return _spark(pages).read.parquet(f"{out}/ranked_candidates")
-
-
-def write_summary(spark: SparkSession, path: str, rows: list[tuple[str, str]]) -> DataFrame:
-    df = spark.createDataFrame(rows, "step string, detail string")
-    df.write.mode("overwrite").json(path)
-    return df
-
-
-def describe(obj) -> str:
-    return json.dumps(obj, default=str)
-
-
-def today() -> dt.date:
-    return dt.date.today()

@@ -34,16 +34,20 @@ def dated_row_counts(spark: SparkSession, path: str, date_col: str,
     return counts
 
 
-def write_snapshot(df: DataFrame, path: str, date_col: str = "Snapshot_Date") -> DataFrame:
+def write_snapshot(df: DataFrame, path: str, date_col: str = "Snapshot_Date",
+                   dates=None) -> DataFrame:
     """Store dated rows and return the row count of each written date.
 
-    The written dates (one value per calendar day) are fixed before the
-    write, so the result never re-evaluates an input that was overwritten.
+    ``dates`` are the dates the rows carry when the caller knows them (for
+    example the run-date calendar); otherwise they are found from ``df``
+    first.  Either way they are fixed before the write, so the result never
+    re-evaluates an input that was overwritten.
     """
-    dates = [r[0] for r in df.select(date_col).distinct().collect()]
+    if dates is None:
+        dates = [r[0] for r in df.select(date_col).distinct().collect()]
     write_dated(df, path, date_col)
     t = df.sparkSession.read.parquet(path)
-    return (t.filter(F.col(date_col).isin(dates)).groupBy(date_col)
+    return (t.filter(F.col(date_col).isin(list(dates))).groupBy(date_col)
             .agg(F.count(F.lit(1)).alias("Rows")))
 
 
