@@ -89,6 +89,20 @@ def fund_sources(lots: DataFrame, dates: DateList = None) -> DataFrame:
     return out
 
 
+def stack_batches(*batches: DataFrame) -> DataFrame:
+    """Union cleaned batches by column name, filling missing columns with NULL.
+
+    Providers' cleaned files may lack a value, weight or shares column; the
+    union keeps every batch whole and leaves absent measures NULL.
+    """
+    if not batches:
+        raise ValueError("stack_batches needs at least one batch")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def dedupe_lots(lots: DataFrame) -> DataFrame:
     """Rows equal in source path, line and load time are copies: keep one.
 
@@ -259,6 +273,24 @@ def ownership_concentration(snap: DataFrame) -> DataFrame:
         .alias("Top_Fund_Share"))
 
 
+def stale_exposure(analysed: DataFrame, min_lag: int = 3) -> DataFrame:
+    """Per run date and security: how much of its tracked holdings sits in
+    funds whose file is stale (lag of ``min_lag`` weekdays or more) or undated.
+
+    Input is the analysed snapshot (``daily_snapshot``), whose ``Days_Lag`` is
+    999 for undated files, so those count as stale.
+    """
+    stale = F.col("Days_Lag") >= F.lit(min_lag)
+    out = (analysed.groupBy("Snapshot_Date", "Holding_Ticker")
+           .agg(exact_sum("Shares").alias("Total_Market_Shares"),
+                F.coalesce(exact_sum(F.when(stale, F.col("Shares"))), F.lit(0.0))
+                .alias("Stale_Shares"),
+                F.count_distinct("ETF_Ticker").alias("Holders"),
+                F.count_distinct(F.when(stale, F.col("ETF_Ticker"))).alias("Stale_Holders")))
+    return out.withColumn("Stale_Share",
+                          F.col("Stale_Shares") / F.col("Total_Market_Shares"))
+
+
 def approx_holder_counts(snap: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct holders per date and security (HyperLogLog++)."""
     out = (snap.groupBy("Snapshot_Date", "Holding_Ticker")
@@ -404,6 +436,23 @@ SELECT Snapshot_Date, Holding_Ticker, count(*)::BIGINT AS Holders,
        max(fs) / CAST(sum(CAST(fs AS DECIMAL(38,10))) AS DOUBLE) AS Top_Fund_Share
 FROM per_fund GROUP BY ALL"""
 
+STALE_EXPOSURE_SQL = f"""WITH {SNAPSHOT_CTE}, {AS_OF_CTE},
+lagged AS (
+  SELECT s.Snapshot_Date, s.Holding_Ticker, s.ETF_Ticker, s.Shares,
+         {_LAG_SQL.format(a="a.As_Of_Date", r="s.Snapshot_Date")} >= 3 AS stale
+  FROM snap s
+  LEFT JOIN as_of a ON a.Report_Date = s.Snapshot_Date AND a.ETF_Ticker = s.ETF_Ticker
+)
+SELECT Snapshot_Date, Holding_Ticker,
+       CAST(sum(CAST(Shares AS DECIMAL(38,10))) AS DOUBLE) AS Total_Market_Shares,
+       coalesce(CAST(sum(CAST(CASE WHEN stale THEN Shares END AS DECIMAL(38,10))) AS DOUBLE), 0)
+         AS Stale_Shares,
+       count(DISTINCT ETF_Ticker)::BIGINT AS Holders,
+       count(DISTINCT CASE WHEN stale THEN ETF_Ticker END)::BIGINT AS Stale_Holders,
+       coalesce(CAST(sum(CAST(CASE WHEN stale THEN Shares END AS DECIMAL(38,10))) AS DOUBLE), 0)
+         / CAST(sum(CAST(Shares AS DECIMAL(38,10))) AS DOUBLE) AS Stale_Share
+FROM lagged GROUP BY ALL"""
+
 IMPLIED_PRICE_SQL = f"""WITH {SNAPSHOT_CTE}
 SELECT Snapshot_Date, ETF_Ticker, Holding_Ticker, source_path, line_no, Shares, Market_Value,
        CASE WHEN Market_Value IS NULL THEN NULL WHEN Shares > 0 THEN Market_Value / Shares

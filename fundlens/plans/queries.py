@@ -63,43 +63,53 @@ def clean_provider_files(spark, root):
 
 
 def scan_raw_files(spark, root):
+    """Numbered text lines of every kept .csv/.bin delivery."""
     return raw_files.scan_raw_files(_t(spark, root, "fund_files"))
 
 
 def scan_workbooks(spark, root):
+    """Numbered rows of cell texts from the first sheet of every .xlsx delivery."""
     return raw_files.scan_workbooks(_t(spark, root, "fund_files"))
 
 
 def detect_header(spark, root):
+    """Each delivered file's header line, chosen by keyword score."""
     return _clean(spark, root).headers
 
 
 def parse_delimited(spark, root):
+    """Records below each text file's header, split by its own delimiter."""
     run = _clean(spark, root)
     return clean.parse_delimited(run.lines, run.headers)
 
 
 def derive_fund_id(spark, root):
+    """Fund id of each delivered file, taken from its file name."""
     return clean.derive_fund_id(_t(spark, root, "fund_files"))
 
 
 def extract_as_of_date(spark, root):
+    """The first usable 'as of' date printed in each delivered file."""
     return _clean(spark, root).as_of
 
 
 def harmonize_columns(spark, root):
+    """Provider columns mapped to the five canonical holdings columns (raw texts)."""
     return _clean(spark, root).harmonized.select(clean.CLEAN_COLUMNS)
 
 
 def drop_junk_rows(spark, root):
+    """Harmonized rows without totals, cash, footer or ticker-less lines."""
     return _clean(spark, root).junk_free.select(clean.CLEAN_COLUMNS)
 
 
 def coerce_numerics(spark, root):
+    """Measures read as numbers; non-positive share counts dropped."""
     return _clean(spark, root).coerced.select(clean.CLEAN_COLUMNS)
 
 
 def freshness_report(spark, root):
+    """One freshness status and cleaned-row count per delivered file."""
     return _clean(spark, root).freshness
 
 
@@ -119,90 +129,115 @@ def build_daily_snapshot(spark, root):
 
 
 def merge_holdings(spark, root):
+    """Per run date, every fund's latest good load (carried forward when missing)."""
     return snapshot.merge_holdings(_lots(spark, root))
 
 
 def attach_as_of_date(spark, root):
+    """Per run date and fund in the snapshot, the as-of date its report gave."""
     return snapshot.fund_as_of(_snap(spark, root), _t(spark, root, "fund_reports"))
 
 
 def normalize_positions(spark, root):
+    """Lots with trimmed, upper-cased tickers and finite positive shares."""
     return snapshot.normalize_positions(_lots(spark, root))
 
 
 def contribution_ratio(spark, root):
+    """Each lot's share of all tracked funds' holdings of its security."""
     return snapshot.contribution_ratio(_snap(spark, root)).select(
         "Snapshot_Date", "ETF_Ticker", "Holding_Ticker", "source_path", "line_no", "Shares",
         "Total_Market_Shares", "Contribution_Ratio")
 
 
 def business_day_lag(spark, root):
+    """Weekdays from each report's file date to its run date."""
     return quality.report_lag(_t(spark, root, "fund_reports"))
 
 
 def flag_data_risk(spark, root):
+    """Per run date: lots, lots that are both material and stale, and their funds."""
     snap = snapshot.daily_snapshot(_lots(spark, root), _t(spark, root, "fund_reports"))
     return snapshot.risk_summary(snap)
 
 
 def check_ratio_sums(spark, root):
+    """Securities whose contribution ratios do not sum to one (empty when sound)."""
     return snapshot.check_ratio_sums(snapshot.contribution_ratio(_snap(spark, root)))
 
 
 def latest_snapshots(spark, root):
+    """The two newest run dates of the holdings table."""
     return snapshot.latest_dates(_lots(spark, root))
 
 
 def write_snapshot_query(spark, root):
+    """Store the analysed snapshot by run date; rows held per written date."""
     out = scratch_path(spark, "write-snapshot")
     snap = snapshot.daily_snapshot(_lots(spark, root), _t(spark, root, "fund_reports"))
     return write_snapshot(snap, f"{out}/snapshots")
 
 
 def fund_coverage_gaps(spark, root):
+    """Run dates on which a fund had no load and carried its holdings forward."""
     return snapshot.coverage_gaps(_lots(spark, root))
 
 
 def ownership_concentration(spark, root):
+    """Per run date and security: holders, total shares and the top fund."""
     return snapshot.ownership_concentration(_snap(spark, root))
 
 
 def approx_holder_counts(spark, root):
+    """Approximate distinct holders per run date and security."""
     return snapshot.approx_holder_counts(_snap(spark, root))
 
 
+def stale_fund_exposure(spark, root):
+    """Share of each security's tracked holdings held by funds with stale files."""
+    snap = snapshot.daily_snapshot(_lots(spark, root), _t(spark, root, "fund_reports"))
+    return snapshot.stale_exposure(snap)
+
+
 def freshness_trend(spark, root):
+    """Per fund, how often its files were fresh, stale, anomalous, undated or failed."""
     return quality.freshness_trend(_t(spark, root, "fund_reports"))
 
 
 # ------------------------------------------------------------------ prices
 
 def enrich_snapshot_prices(spark, root):
+    """Price every snapshot lot; store bars and the priced snapshot."""
     out = scratch_path(spark, "priced")
     return jobs.enrich_snapshot_prices(_lots(spark, root), _t(spark, root, "price_responses"),
                                        out)
 
 
 def load_prices(spark, root):
+    """Daily bars flattened from stored market-data responses."""
     return _bars(spark, root)
 
 
 def resolve_price_date(spark, root):
+    """Per run date, the market date whose bars are used."""
     dates = _lots(spark, root).select("Snapshot_Date").distinct()
     return prices.resolve_price_date(dates, _bars(spark, root))
 
 
 def enrich_prices(spark, root):
+    """Snapshot lots with the run's bar and their revalued market value."""
     return _priced(spark, root).select(prices.ENRICHED_COLUMNS)
 
 
 def implied_price(spark, root):
+    """Price per share implied by the provider's market value of each lot."""
     return snapshot.implied_price(_snap(spark, root)).select(
         "Snapshot_Date", "ETF_Ticker", "Holding_Ticker", "source_path", "line_no", "Shares",
         "Market_Value", "Implied_Price")
 
 
 def daily_security_totals(spark, root):
+    """Per run date and security: summed shares and the day's bar."""
     return prices.daily_security_totals(_priced(spark, root))
 
 
@@ -213,12 +248,14 @@ def _history(spark, root):
 
 
 def upsert_history(spark, root):
+    """Stored history merged by key with the newest run date's totals."""
     d = _newest(spark, root)
     rows = prices.daily_security_totals(_priced(spark, root, [d]))
     return market.upsert_history(_history(spark, root), rows)
 
 
 def update_security_history(spark, root):
+    """Store the history and upsert the newest run date into it."""
     out = scratch_path(spark, "history")
     jobs.import_history(_history(spark, root), f"{out}/history")
     return jobs.update_security_history(_lots(spark, root), _t(spark, root, "price_responses"),
@@ -226,6 +263,7 @@ def update_security_history(spark, root):
 
 
 def backfill_security_history(spark, root):
+    """Store the history and upsert every run date, resumably."""
     out = scratch_path(spark, "backfill")
     jobs.import_history(_history(spark, root), f"{out}/history")
     return jobs.backfill_security_history(_lots(spark, root),
@@ -246,11 +284,13 @@ def _two_dates(spark, root):
 
 
 def position_delta(spark, root):
+    """Per fund and security, the share change between the last two run dates."""
     d, p = _two_dates(spark, root)
     return changes.position_delta(_snap(spark, root, [d]), _snap(spark, root, [p]))
 
 
 def value_delta(spark, root):
+    """Position changes valued at today's price, largest absolute value first."""
     d, p = _two_dates(spark, root)
     today = _snap(spark, root, [d])
     delta = changes.position_delta(today, _snap(spark, root, [p]))
@@ -258,161 +298,195 @@ def value_delta(spark, root):
 
 
 def position_change_report(spark, root):
+    """The valued position changes, also exported as a CSV report."""
     out = scratch_path(spark, "delta-report")
     return jobs.position_change_report(_lots(spark, root), _t(spark, root, "price_responses"),
                                        out)
 
 
 def export_report(spark, root):
+    """Lines of the exported holdings delta CSV, read back in file order."""
     out = scratch_path(spark, "export-report")
     path = export_csv(value_delta(spark, root), out, "holdings_delta_report.csv")
     return read_lines(spark, path)
 
 
 def position_changes_all_days(spark, root):
+    """Position changes for every pair of consecutive run dates."""
     return changes.position_changes_all_days(_snap(spark, root))
 
 
 def price_volume_signals(spark, root):
+    """Lot pairs held on both dates, labelled by share and implied-price change."""
     d, p = _two_dates(spark, root)
     return changes.price_volume_signals(_snap(spark, root, [p]), _snap(spark, root, [d]))
 
 
 def security_flows(spark, root):
+    """Net share flow per security across the funds whose positions changed."""
     return changes.security_flows(price_volume_signals(spark, root))
 
 
 def price_volume_report(spark, root):
+    """The signals between the last two run dates, exported with their rollup."""
     out = scratch_path(spark, "signals-report")
     return jobs.price_volume_report(_lots(spark, root), out)["signals"]
 
 
 def signals_all_days(spark, root):
+    """Price/volume signals for every pair of consecutive run dates."""
     return changes.signals_all_days(_snap(spark, root))
 
 
 def security_flows_all_days(spark, root):
+    """Net share flow per security for every pair of consecutive run dates."""
     return changes.security_flows(changes.signals_all_days(_snap(spark, root)), by_date=True)
 
 
 # ------------------------------------------------------------------ market
 
 def market_change(spark, root):
+    """Per security: share, price and volume change between the last two history dates."""
     hist = backfilled_history(spark, root)
     t0, t1 = snapshot.require_two_dates(hist, "Record_Date")
     return market.market_change(hist, t0, t1)
 
 
 def market_change_all_days(spark, root):
+    """The market change report for every pair of consecutive history dates."""
     return market.market_change_all_days(backfilled_history(spark, root))
 
 
 def market_change_report(spark, root):
+    """The market change report, exported with the top five movers."""
     out = scratch_path(spark, "market-report")
     return jobs.market_change_report(backfilled_history(spark, root), out)["report"]
 
 
 def exclude_non_equity(spark, root):
+    """History rows without currency, cash and money-market lines."""
     return market.exclude_non_equity(_history(spark, root)).select(market.HISTORY_COLUMNS)
 
 
 def top_net_buys(spark, root):
+    """The five largest share changes with percentages formatted."""
     return market.top_net_buys(market_change(spark, root))
 
 
 # ----------------------------------------------------------------- reports
 
 def top_holdings(spark, root):
+    """Securities with the largest total value across funds on the newest run date."""
     return reports.top_holdings(_priced(spark, root, [_newest(spark, root)]))
 
 
 def reverse_lookup(spark, root):
+    """All fund positions in the watch list on the newest run date."""
     return reports.reverse_lookup(_priced(spark, root, [_newest(spark, root)]))
 
 
 def theme_exposure(spark, root):
+    """Securities whose names match the themes, with value and holders."""
     return reports.theme_exposure(_priced(spark, root, [_newest(spark, root)]))
 
 
 def holdings_reports(spark, root):
+    """Top holdings, watch-list lookup and theme reports, exported as CSV."""
     out = scratch_path(spark, "holdings-reports")
     return jobs.holdings_reports(_lots(spark, root), _t(spark, root, "price_responses"),
                                  out)["top"]
 
 
 def top_holdings_by_date(spark, root):
+    """The top holdings report for every run date."""
     return reports.top_holdings(_priced(spark, root), by_date=True)
 
 
 # -------------------------------------------------------------- downloader
 
 def load_manifest(spark, root):
+    """Download jobs parsed from the manifest; malformed lines rejected."""
     return crawl.load_manifest(_t(spark, root, "manifest_lines"), MANIFEST_RUN_DATE)
 
 
 def reconcile_manifest(spark, root):
+    """Manifest lines whose expected fund id has no cleaned data."""
     return crawl.reconcile_manifest(_t(spark, root, "manifest_lines"), _lots(spark, root))
 
 
 def check_missing_funds(spark, root):
+    """The reconciliation, stored with its totals."""
     out = scratch_path(spark, "missing")
     return jobs.check_missing_funds(_t(spark, root, "manifest_lines"), _lots(spark, root),
                                     out)["missing"]
 
 
 def validate_payloads(spark, root):
+    """Whether each stored file is a plausible data file."""
     return crawl.validate_payloads(_t(spark, root, "fund_files"))
 
 
 def build_fetch_list(spark, root):
+    """Dated download attempts for jobs without a valid stored file."""
     jobs_ = crawl.load_manifest(_t(spark, root, "manifest_lines"), MANIFEST_RUN_DATE)
     return crawl.build_fetch_list(jobs_, _t(spark, root, "fund_files"), MANIFEST_RUN_DATE)
 
 
 def plan_fetch_attempts(spark, root):
+    """The download plan, stored with rejects and payload validity."""
     out = scratch_path(spark, "fetch-plan")
     return jobs.plan_fetch_attempts(_t(spark, root, "manifest_lines"),
                                     _t(spark, root, "fund_files"), MANIFEST_RUN_DATE, out)
 
 
 def summarize_fetches(spark, root):
+    """One outcome per download job from the attempt log."""
     return crawl.summarize_fetches(_t(spark, root, "fetch_attempts"))
 
 
 def extract_links(spark, root):
+    """Anchors and file-like URLs of every fetched page, made absolute."""
     return crawl.extract_links(_t(spark, root, "fetched_pages"))
 
 
 def score_links(spark, root):
+    """Links scored as holdings candidates, at or above the threshold."""
     return crawl.score_links(extract_links(spark, root))
 
 
 def rank_candidates(spark, root):
+    """Best score per page and URL, then the top candidates per page."""
     return crawl.rank_candidates(score_links(spark, root))
 
 
 def extract_page_ticker(spark, root):
+    """The fund ticker a fetched page names."""
     return crawl.extract_page_ticker(_t(spark, root, "fetched_pages"))
 
 
 def template_candidates(spark, root):
+    """Templated download URLs for a known provider's product pages."""
     return crawl.template_candidates(_t(spark, root, "fetched_pages"))
 
 
 def discover_holding_links(spark, root):
+    """Ranked candidate holdings URLs per page, templates included."""
     out = scratch_path(spark, "links")
     return jobs.discover_links_job(_t(spark, root, "fetched_pages"), out)
 
 
 def classify_responses(spark, root):
+    """Whether each fetched response is a holdings data file, and why."""
     return crawl.classify_responses(_t(spark, root, "fetch_responses"))
 
 
 def response_file_names(spark, root):
+    """Extension and file name under which each response would be saved."""
     return crawl.response_file_names(_t(spark, root, "fetch_responses"))
 
 
 def daily_run(spark, root):
+    """Every job of one day in order; rows produced per step."""
     from fundlens.plans.daily import run_day
     out = scratch_path(spark, "daily-run")
     return run_day(spark, root, out, MANIFEST_RUN_DATE)
