@@ -74,7 +74,7 @@ def derive_fund_id(files: DataFrame) -> DataFrame:
 
 def header_score(text: Column) -> Column:
     low = F.lower(text)
-    terms = [F.when(low.rlike(r"\b" + t.replace(" ", r"\s") + r"\b"), 1).otherwise(0)
+    terms = [F.when(low.rlike(r"\b" + re.escape(t) + r"\b"), 1).otherwise(0)
              for t in HEADER_TERMS]
     total = terms[0]
     for t in terms[1:]:

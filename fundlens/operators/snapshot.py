@@ -49,18 +49,20 @@ def _as_dates(dates) -> list[dt.date] | None:
     return out
 
 
-def date_index(lots: DataFrame, date_col: str = "Snapshot_Date") -> DataFrame:
+def date_index(df: DataFrame, date_col: str = "Snapshot_Date") -> DataFrame:
     """Distinct run dates with a dense 0-based index and the date count.
 
     The calendar has one row per run date, so the global window below runs
-    on a table bounded by the days of history, not by the data volume.
+    on a table bounded by the days of history, not by the data volume; both
+    columns come from one window operator.
     """
-    dates = lots.select(F.col(date_col).alias("Run_Date")).distinct()
+    dates = df.select(F.col(date_col).alias("Run_Date")).distinct()
     w = Window.orderBy("Run_Date")
-    return (dates
-            .withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
-            .withColumn("n_dates", F.count(F.lit(1)).over(Window.partitionBy())
-                        .cast("int")))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return dates.select(
+        "Run_Date",
+        (F.row_number().over(w) - 1).cast("int").alias("idx"),
+        F.count(F.lit(1)).over(whole).cast("int").alias("n_dates"))
 
 
 def fund_sources(lots: DataFrame, dates: DateList = None) -> DataFrame:
@@ -69,9 +71,9 @@ def fund_sources(lots: DataFrame, dates: DateList = None) -> DataFrame:
     Columns: Snapshot_Date (D), ETF_Ticker, Source_Date, loaded_at, idx
     (index of D) and src_idx (index of Source_Date).
     """
-    cal = F.broadcast(date_index(lots))
     loads = (lots.groupBy("ETF_Ticker", "Snapshot_Date")
              .agg(F.max("loaded_at").alias("loaded_at")))
+    cal = F.broadcast(date_index(loads))
     loads = loads.join(cal, loads.Snapshot_Date == cal.Run_Date).drop("Run_Date")
     w = Window.partitionBy("ETF_Ticker").orderBy("idx")
     loads = loads.withColumn(
@@ -80,9 +82,7 @@ def fund_sources(lots: DataFrame, dates: DateList = None) -> DataFrame:
         "ETF_Ticker", F.col("Snapshot_Date").alias("Source_Date"), "loaded_at",
         F.col("idx").alias("src_idx"),
         F.explode(F.sequence(F.col("idx"), F.col("next_idx") - 1)).alias("idx"))
-    cal2 = F.broadcast(date_index(lots).select(
-        F.col("Run_Date").alias("Snapshot_Date"), "idx"))
-    out = spans.join(cal2, "idx")
+    out = spans.join(cal.select(F.col("Run_Date").alias("Snapshot_Date"), "idx"), "idx")
     wanted = _as_dates(dates)
     if wanted is not None:
         out = out.filter(F.col("Snapshot_Date").isin(wanted))

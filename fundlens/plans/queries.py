@@ -123,6 +123,7 @@ def incremental_clean_new_files(spark, root):
 # --------------------------------------------------------------- snapshots
 
 def build_daily_snapshot(spark, root):
+    """The analysed snapshot of every run date, stored with its risk and ratio checks."""
     out = scratch_path(spark, "snapshot")
     return jobs.build_daily_snapshot(_lots(spark, root), _t(spark, root, "fund_reports"),
                                      out)["snapshot"]
