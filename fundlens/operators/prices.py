@@ -51,22 +51,25 @@ def best_bars(bars: DataFrame) -> DataFrame:
                       *[F.col(f"b.{c}").alias(c) for c in PRICE_COLUMNS])
 
 
-def resolve_price_date(run_dates: DataFrame, bars: DataFrame,
-                       lookback: int = 4) -> DataFrame:
-    """Per run date: the newest date from D-lookback to D that has any bar.
+def market_date_map(bars: DataFrame, lookback: int = 4) -> DataFrame:
+    """For every day D within ``lookback`` days after some bar date: the
+    newest bar date in [D - lookback, D] (one date for the whole market).
 
-    Both sides are calendars (one row per date), so the expansion by
-    ``lookback + 1`` candidates and the equi-join stay tiny.
+    Built from the distinct bar dates alone (one row per market day), so it
+    never needs the snapshot it will be joined to.
     """
-    bar_dates = bars.select(F.col("Price_Date").alias("cand")).distinct()
-    cand = run_dates.select(
-        "Snapshot_Date",
-        F.explode(F.sequence(F.lit(0), F.lit(lookback))).alias("back"))
-    cand = cand.withColumn("cand", F.date_sub("Snapshot_Date", F.col("back")))
-    hit = cand.join(F.broadcast(bar_dates), "cand", "left_semi")
-    best = hit.groupBy("Snapshot_Date").agg(F.max("cand").alias("Price_Date"))
-    return run_dates.select("Snapshot_Date").distinct().join(
-        best, "Snapshot_Date", "left")
+    bar_dates = bars.select(F.col("Price_Date").alias("b")).distinct()
+    served = bar_dates.select(
+        "b", F.explode(F.sequence(F.lit(0), F.lit(lookback))).alias("k"))
+    served = served.select(F.date_add("b", F.col("k")).alias("Snapshot_Date"), "b")
+    return served.groupBy("Snapshot_Date").agg(F.max("b").alias("Price_Date"))
+
+
+def resolve_price_date(run_dates: DataFrame, bars: DataFrame,
+                       lookback: int = 4) -> DataFrame:
+    """Per run date: the newest date from D-lookback to D that has any bar."""
+    mapping = F.broadcast(market_date_map(bars, lookback))
+    return run_dates.select("Snapshot_Date").distinct().join(mapping, "Snapshot_Date", "left")
 
 
 def enrich_prices(snap: DataFrame, bars: DataFrame, lookback: int = 4) -> DataFrame:
@@ -80,10 +83,9 @@ def enrich_prices(snap: DataFrame, bars: DataFrame, lookback: int = 4) -> DataFr
     if "Reported_Market_Value" in snap.columns:
         snap = snap.withColumn("Market_Value", F.col("Reported_Market_Value"))
     snap = snap.drop("Reported_Market_Value", "Price_Date", *PRICE_COLUMNS)
-    dates = resolve_price_date(snap.select("Snapshot_Date").distinct(), bars,
-                               lookback)
-    # One row per run date: bounded by the calendar.
-    with_date = snap.join(F.broadcast(dates), "Snapshot_Date", "left")
+    # One row per market day: bounded by the calendar.
+    dates = F.broadcast(market_date_map(bars, lookback))
+    with_date = snap.join(dates, "Snapshot_Date", "left")
     chosen = best_bars(bars).withColumnRenamed("Ticker", "Holding_Ticker")
     priced = with_date.join(chosen, ["Price_Date", "Holding_Ticker"], "left")
     return (priced
