@@ -346,10 +346,23 @@ def security_flows_all_days(spark, root):
 
 # ------------------------------------------------------------------ market
 
+def _backfilled_last_two(spark, root):
+    """The backfilled history restricted to its two newest dates.
+
+    The newest dates come from the two calendars (stored history dates and
+    run dates), so only those two run dates are rolled up and priced.
+    """
+    cal = (_history(spark, root).select(F.col("Record_Date").alias("d"))
+           .unionByName(_lots(spark, root).select(F.col("Snapshot_Date").alias("d"))))
+    t0, t1 = snapshot.require_two_dates(cal, "d")
+    rows = prices.daily_security_totals(_priced(spark, root, [t0, t1]))
+    stored = _history(spark, root).filter(F.col("Record_Date").isin([t0, t1]))
+    return market.upsert_history(stored, rows), t0, t1
+
+
 def market_change(spark, root):
     """Per security: share, price and volume change between the last two history dates."""
-    hist = backfilled_history(spark, root)
-    t0, t1 = snapshot.require_two_dates(hist, "Record_Date")
+    hist, t0, t1 = _backfilled_last_two(spark, root)
     return market.market_change(hist, t0, t1)
 
 
@@ -361,7 +374,8 @@ def market_change_all_days(spark, root):
 def market_change_report(spark, root):
     """The market change report, exported with the top five movers."""
     out = scratch_path(spark, "market-report")
-    return jobs.market_change_report(backfilled_history(spark, root), out)["report"]
+    hist, _, _ = _backfilled_last_two(spark, root)
+    return jobs.market_change_report(hist, out)["report"]
 
 
 def exclude_non_equity(spark, root):
