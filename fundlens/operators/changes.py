@@ -83,6 +83,46 @@ def value_delta(delta: DataFrame, enriched_today: DataFrame) -> DataFrame:
                        "Holding_Ticker")
 
 
+def ticker_prices(bars: DataFrame, run_date, lookback: int = 4) -> DataFrame:
+    """Each ticker's bar price for a run date (its resolved market date)."""
+    from fundlens.operators.prices import best_bars, market_date_map
+    day = F.lit(run_date).cast("date")
+    p = (market_date_map(bars, lookback).filter(F.col("Snapshot_Date") == day)
+         .select("Price_Date"))
+    return best_bars(bars).join(F.broadcast(p), "Price_Date").select(
+        F.col("Ticker").alias("Holding_Ticker"), "Price")
+
+
+def value_attribution(today: DataFrame, prev: DataFrame, bars: DataFrame,
+                      run_date, prev_date) -> DataFrame:
+    """Split each position's value change into a share effect and a price effect.
+
+    Value_Change = Share_Effect + Price_Effect, with Share_Effect the share
+    change at the earlier price and Price_Effect today's shares times the
+    price change.  Prices are the market's bars for each run date, so exits
+    and opens are valued too; a missing price leaves the terms that need it
+    NULL.
+    """
+    t = today.groupBy(*KEY).agg(exact_sum("Shares").alias("Shares_Today"))
+    p = prev.groupBy(*KEY).agg(exact_sum("Shares").alias("Shares_Prev"))
+    j = t.join(p, KEY, "full_outer")
+    j = (j.withColumn("Shares_Today", F.coalesce("Shares_Today", F.lit(0.0)))
+         .withColumn("Shares_Prev", F.coalesce("Shares_Prev", F.lit(0.0))))
+    pt = ticker_prices(bars, run_date).withColumnRenamed("Price", "Price_Today")
+    pp = ticker_prices(bars, prev_date).withColumnRenamed("Price", "Price_Prev")
+    j = j.join(pt, "Holding_Ticker", "left").join(pp, "Holding_Ticker", "left")
+    st, sp = F.col("Shares_Today"), F.col("Shares_Prev")
+    prt, prp = F.col("Price_Today"), F.col("Price_Prev")
+    out = j.select(
+        *KEY, "Shares_Prev", "Shares_Today", "Price_Prev", "Price_Today",
+        (sp * prp).alias("Value_Prev"), (st * prt).alias("Value_Today"),
+        (st * prt - sp * prp).alias("Value_Change"),
+        ((st - sp) * prp).alias("Share_Effect"),
+        (st * (prt - prp)).alias("Price_Effect"))
+    return out.orderBy(F.abs(F.coalesce("Value_Change", F.lit(0.0))).desc(),
+                       "ETF_Ticker", "Holding_Ticker")
+
+
 SIGNAL_CODES = {
     1: "1_buy_into_strength",
     2: "2_buy_the_dip",

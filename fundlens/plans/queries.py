@@ -298,6 +298,14 @@ def value_delta(spark, root):
     return changes.value_delta(delta, prices.enrich_prices(today, _bars(spark, root)))
 
 
+def position_value_attribution(spark, root):
+    """Each position's value change between the last two run dates, split
+    into the part from share changes and the part from price changes."""
+    d, p = _two_dates(spark, root)
+    return changes.value_attribution(_snap(spark, root, [d]), _snap(spark, root, [p]),
+                                     _bars(spark, root), d, p)
+
+
 def position_change_report(spark, root):
     """The valued position changes, also exported as a CSV report."""
     out = scratch_path(spark, "delta-report")

@@ -177,3 +177,21 @@ def test_lag_examples(spark):
     got = [r.lag for r in df.select(business_day_lag("a", snapshot.lit_date(
         dt.date(2026, 5, 7))).alias("lag")).collect()]
     assert got == [1, 3, 4, -1, 999]
+
+
+def test_value_attribution_adds_up(spark):
+    body1 = '{"results":[{"T":"X","c":10.0},{"T":"Y","c":4.0}]}'
+    body2 = '{"results":[{"T":"X","c":12.0},{"T":"Y","c":5.0},{"T":"Z","c":2.0}]}'
+    resp = spark.createDataFrame([
+        (1, D1, T(2026, 5, 4, 22), 200, body1), (2, D2, T(2026, 5, 5, 22), 200, body2),
+    ], "response_id long, Price_Date date, requested_at timestamp, status int, body string")
+    bars = prices.load_prices(resp)
+    b = lots(spark, [lot(D1, "F", "X", 10.0), lot(D1, "F", "Y", 3.0, line=2),
+                     lot(D2, "F", "X", 15.0), lot(D2, "F", "Z", 7.0, line=3)])
+    out = {r.Holding_Ticker: r for r in changes.value_attribution(
+        snapshot.snapshot(b, [D2]), snapshot.snapshot(b, [D1]), bars, D2, D1).collect()}
+    x = out["X"]
+    assert (x.Share_Effect, x.Price_Effect, x.Value_Change) == (50.0, 30.0, 80.0)
+    y = out["Y"]
+    assert y.Value_Change == -12.0 and y.Share_Effect + y.Price_Effect == y.Value_Change
+    assert out["Z"].Price_Prev is None and out["Z"].Value_Today == 14.0
