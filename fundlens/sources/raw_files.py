@@ -80,6 +80,11 @@ def scan_raw_files(files: DataFrame) -> DataFrame:
     return out.withColumn("line_no", F.col("line_no").cast("long"))
 
 
+def scan(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The kept file list (workbooks included) and the text lines."""
+    return file_list(files), scan_raw_files(files)
+
+
 WORKBOOK_SCHEMA = StructType([
     StructField("file_id", LongType()), StructField("path", StringType()),
     StructField("line_no", LongType()), StructField("cells", ArrayType(StringType())),
