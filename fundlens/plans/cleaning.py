@@ -44,7 +44,9 @@ def plan_clean(files: DataFrame, persist: bool = False) -> CleanRun:
     not each decode the raw files again; the caller unpersists them.
     """
     kept = raw_files.file_list(files)
-    lines = raw_files.scan_raw_files(files)
+    # Lines are clustered by file once: header search, record regrouping and
+    # the as-of search all work file by file and reuse this partitioning.
+    lines = raw_files.scan_raw_files(files).repartition("file_id")
     sheets = raw_files.scan_workbooks(files)
     if persist:
         lines, sheets = lines.persist(), sheets.persist()
