@@ -146,12 +146,59 @@ def pick_delimiter(header_text: Column) -> Column:
     return out.otherwise(F.lit(","))
 
 
+# Lines per chunk when regrouping records: a file's lines are split into
+# chunks so that one very large file spreads over many window partitions.
+CHUNK_LINES = 10_000
+
+
+def line_chunk(line_no: Column) -> Column:
+    return F.floor(line_no / F.lit(CHUNK_LINES)).cast("long")
+
+
+def with_record_starts(rest: DataFrame) -> DataFrame:
+    """Add ``rec``: the first line of the record each line belongs to.
+
+    A line starts a record when the quotes before it in the file are
+    balanced.  The running quote parity is computed in two levels: within
+    chunks of ``CHUNK_LINES`` lines (windows over file and chunk), plus an
+    offset per chunk from a window over the small per-chunk table.  The
+    record start is carried across chunk borders the same way.
+    """
+    if "chunk" not in rest.columns:
+        rest = rest.withColumn("chunk", line_chunk(F.col("line_no")))
+    q = F.pmod(count_char("text", '"'), F.lit(2))
+    rest = rest.withColumn("q", q)
+    in_chunk = Window.partitionBy("file_id", "chunk").orderBy("line_no")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    across = (Window.partitionBy("file_id").orderBy("chunk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    rest = rest.withColumn("lp", F.coalesce(F.sum("q").over(before), F.lit(0)))
+    # Per chunk: its quote parity and its last record start for either
+    # parity coming in from earlier chunks.
+    lp_even = F.pmod(F.col("lp"), F.lit(2)) == 0
+    chunks = rest.groupBy("file_id", "chunk").agg(
+        F.sum("q").alias("cq"),
+        F.max(F.when(lp_even, F.col("line_no"))).alias("ls_even"),
+        F.max(F.when(~lp_even, F.col("line_no"))).alias("ls_odd"))
+    chunks = chunks.withColumn("off", F.coalesce(F.sum("cq").over(across), F.lit(0)))
+    actual = F.when(F.pmod(F.col("off"), F.lit(2)) == 0, F.col("ls_even")).otherwise(
+        F.col("ls_odd"))
+    chunks = chunks.withColumn("last_start", actual)
+    chunks = chunks.withColumn("prev_start", F.max("last_start").over(across))
+    rest = rest.join(chunks.select("file_id", "chunk", "off", "prev_start"),
+                     ["file_id", "chunk"])
+    starts = F.pmod(F.col("off") + F.col("lp"), F.lit(2)) == 0
+    rest = rest.withColumn("lrec", F.max(F.when(starts, F.col("line_no"))).over(upto))
+    return rest.withColumn("rec", F.coalesce(F.col("lrec"), F.col("prev_start")))
+
+
 def parse_delimited(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Records below each text file's header, as arrays of cell texts.
 
     A quoted field may span lines: lines are regrouped into records by the
-    running parity of quote characters within the file (a window over one
-    file's lines), then each record is tokenized.  Records with more fields
+    running parity of quote characters within the file (see
+    ``with_record_starts``), then each record is tokenized.  Records with more fields
     than the header are dropped; shorter ones are padded with NULL.
     """
     h = headers.select("file_id", "header_line_no")
@@ -161,14 +208,7 @@ def parse_delimited(lines: DataFrame, headers: DataFrame) -> DataFrame:
     head = head.withColumn("delim", pick_delimiter(F.col("header_text")))
     head = head.withColumn("header", split_fields(F.col("header_text"), F.col("delim")))
     rest = body.filter(F.col("line_no") > F.col("header_line_no"))
-    w = (Window.partitionBy("file_id").orderBy("line_no")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    rest = rest.withColumn("q_before", F.coalesce(
-        F.sum(count_char("text", '"')).over(w), F.lit(0)))
-    rest = rest.withColumn("starts", F.pmod(F.col("q_before"), F.lit(2)) == 0)
-    w2 = (Window.partitionBy("file_id").orderBy("line_no")
-          .rowsBetween(Window.unboundedPreceding, 0))
-    rest = rest.withColumn("rec", F.max(F.when(F.col("starts"), F.col("line_no"))).over(w2))
+    rest = with_record_starts(rest)
     recs = (rest.groupBy("file_id", "rec")
             .agg(F.array_join(F.transform(
                 F.array_sort(F.collect_list(F.struct("line_no", "text"))),

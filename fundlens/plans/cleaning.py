@@ -44,9 +44,11 @@ def plan_clean(files: DataFrame, persist: bool = False) -> CleanRun:
     not each decode the raw files again; the caller unpersists them.
     """
     kept = raw_files.file_list(files)
-    # Lines are clustered by file once: header search, record regrouping and
-    # the as-of search all work file by file and reuse this partitioning.
-    lines = raw_files.scan_raw_files(files).repartition("file_id")
+    # Lines are clustered once by file and chunk of lines: record regrouping
+    # reuses this partitioning, and a very large file spreads over chunks.
+    lines = raw_files.scan_raw_files(files)
+    lines = lines.withColumn("chunk", clean.line_chunk(F.col("line_no"))).repartition(
+        "file_id", "chunk")
     sheets = raw_files.scan_workbooks(files)
     if persist:
         lines, sheets = lines.persist(), sheets.persist()

@@ -159,3 +159,25 @@ def test_as_of_date_shapes(spark, line, expected):
     files = spark.createDataFrame([(1, "f.csv")], "file_id long, path string")
     got = extract_as_of_date(lines, None, files).collect()[0].File_Date
     assert got == expected
+
+
+def test_records_do_not_depend_on_chunking(spark, monkeypatch):
+    from fundlens.operators import clean
+    # Made-up file whose quoted names span lines across small chunk borders.
+    body = ('Ticker,Name,Shares\n'
+            'A1,"one\nline two\nline three",1\n'
+            'A2,plain,2\n'
+            'A3,"x ""quoted"" y\nend",3\n'
+            'A4,"a,b",4\n' * 3).encode()
+    files = spark.createDataFrame(
+        [(1, "in/2026-05-07/WXYZ.csv", RUN, dt.datetime(2026, 5, 7, 6), len(body),
+          bytearray(body))],
+        "file_id long, path string, run_date date, fetched_at timestamp, "
+        "length long, content binary")
+    wide = sorted(plan_clean(files).lots.collect())
+    monkeypatch.setattr(clean, "CHUNK_LINES", 2)
+    narrow = sorted(plan_clean(files).lots.collect())
+    assert wide == narrow
+    names = [r.Holding_Name for r in wide if r.Holding_Ticker == "A3"]
+    assert names == ['x "quoted" y\nend'] * 3
+    assert len(wide) == 12
