@@ -43,9 +43,10 @@ def build_session(app_name: str = "fundlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  When neither is set, a private folder is created
-    and registered so that local runs behave like cluster runs.
+    Read from the session (the context's checkpoint directory or
+    ``spark.checkpoint.dir``).  Only a local-mode session without either
+    gets a private temporary folder; on a cluster the setting must name a
+    shared folder, since executors cannot see the driver's local disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         conf_dir = tempfile.mkdtemp(prefix="fundlens-ckpt-")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir
