@@ -38,7 +38,7 @@ LOT_COLUMNS = ["ETF_Ticker", "Holding_Ticker", "Holding_Name", "Shares",
 DateList = Sequence[dt.date] | None
 
 
-def _as_dates(dates) -> list[dt.date] | None:
+def as_dates(dates) -> list[dt.date] | None:
     if dates is None:
         return None
     if isinstance(dates, (dt.date, str)):
@@ -83,7 +83,7 @@ def fund_sources(lots: DataFrame, dates: DateList = None) -> DataFrame:
         F.col("idx").alias("src_idx"),
         F.explode(F.sequence(F.col("idx"), F.col("next_idx") - 1)).alias("idx"))
     out = spans.join(cal.select(F.col("Run_Date").alias("Snapshot_Date"), "idx"), "idx")
-    wanted = _as_dates(dates)
+    wanted = as_dates(dates)
     if wanted is not None:
         out = out.filter(F.col("Snapshot_Date").isin(wanted))
     return out
@@ -122,7 +122,7 @@ def merge_holdings(lots: DataFrame, dates: DateList = None) -> DataFrame:
     dated partitions, and a semi-join on the load keys drops superseded
     loads before the de-duplication shuffle.
     """
-    wanted = _as_dates(dates)
+    wanted = as_dates(dates)
     src = fund_sources(lots, wanted).select(
         "Snapshot_Date", "ETF_Ticker", "Source_Date", "loaded_at")
     keys = src.select("ETF_Ticker", "Source_Date", "loaded_at").distinct()
@@ -317,7 +317,7 @@ def require_two_dates(df: DataFrame, date_col: str = "Snapshot_Date",
     filters, which lets dated reads prune partitions.
     """
     if given is not None:
-        d, p = (_as_dates(list(given)) or [None, None])
+        d, p = (as_dates(list(given)) or [None, None])
         return d, p
     rows = [r[0] for r in df.select(date_col).distinct()
             .orderBy(F.col(date_col).desc()).limit(2).collect()]

@@ -29,12 +29,12 @@ def build_daily_snapshot(lots: DataFrame, fund_reports: DataFrame, out: str,
                          dates=None) -> dict[str, DataFrame]:
     """Write the analysed snapshot per run date; report risk and ratio checks."""
     snap = snapshot.daily_snapshot(lots, fund_reports, dates)
-    run_dates = snapshot._as_dates(dates) or [
+    run_dates = snapshot.as_dates(dates) or [
         r[0] for r in lots.select("Snapshot_Date").distinct().collect()]
     counts = write_snapshot(snap, f"{out}/{SNAPSHOT_TABLE}", dates=run_dates)
     stored = _spark(lots).read.parquet(f"{out}/{SNAPSHOT_TABLE}")
     if dates is not None:
-        stored = stored.filter(F.col("Snapshot_Date").isin(snapshot._as_dates(dates)))
+        stored = stored.filter(F.col("Snapshot_Date").isin(snapshot.as_dates(dates)))
     risk = snapshot.risk_summary(stored)
     bad = snapshot.check_ratio_sums(stored)
     risk.write.mode("overwrite").parquet(f"{out}/risk_summary")
