@@ -27,7 +27,6 @@ BODY_SCHEMA = StructType([
 ])
 
 PRICE_COLUMNS = ["Price", "Open", "High", "Low", "Volume", "VWAP"]
-BAR_COLUMNS = ["response_id", "Price_Date", "requested_at", "Ticker"] + PRICE_COLUMNS
 
 
 def load_prices(responses: DataFrame) -> DataFrame:

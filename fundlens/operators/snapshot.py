@@ -30,7 +30,6 @@ from fundlens.functions.expressions import (business_day_lag, exact_sum,
                                             is_finite_positive,
                                             normalize_ticker)
 
-LOT_IDENTITY = ["source_path", "line_no", "loaded_at"]
 LOT_COLUMNS = ["ETF_Ticker", "Holding_Ticker", "Holding_Name", "Shares",
                "Market_Value", "Weight_Percent", "source_path", "line_no",
                "loaded_at"]

@@ -24,16 +24,6 @@ def write_dated(df: DataFrame, path: str, date_col: str) -> None:
      .partitionBy(date_col).parquet(path))
 
 
-def dated_row_counts(spark: SparkSession, path: str, date_col: str,
-                     dates: DataFrame | None = None) -> DataFrame:
-    """Rows per date in a stored dated table (optionally for some dates)."""
-    t = spark.read.parquet(path)
-    counts = t.groupBy(date_col).agg(F.count(F.lit(1)).alias("Rows"))
-    if dates is not None:
-        counts = counts.join(dates.select(date_col).distinct(), date_col, "left_semi")
-    return counts
-
-
 def write_snapshot(df: DataFrame, path: str, date_col: str = "Snapshot_Date",
                    dates=None) -> DataFrame:
     """Store dated rows and return the row count of each written date.

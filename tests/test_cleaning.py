@@ -181,3 +181,17 @@ def test_records_do_not_depend_on_chunking(spark, monkeypatch):
     names = [r.Holding_Name for r in wide if r.Holding_Ticker == "A3"]
     assert names == ['x "quoted" y\nend'] * 3
     assert len(wide) == 12
+
+
+def test_raw_folder_source_reads_nested_files(spark, tmp_path):
+    from fundlens.sources.raw_files import read_raw_folder
+    day = tmp_path / "2026-05-07" / "nested"
+    day.mkdir(parents=True)
+    (day / "QWER.csv").write_bytes(b"As of 2026-05-06\nTicker,Shares\nZ1,5\n")
+    (tmp_path / "2026-05-07" / "download_log.csv").write_bytes(b"a,b\n")
+    files = read_raw_folder(spark, str(tmp_path))
+    run = plan_clean(files)
+    lots = run.lots.collect()
+    assert [(r.ETF_Ticker, r.Holding_Ticker, r.Shares, r.Snapshot_Date) for r in lots] == [
+        ("QWER", "Z1", 5.0, RUN)]
+    assert [r.Status for r in run.freshness.collect()] == ["fresh"]
