@@ -102,8 +102,8 @@ def run_history_stream(spark: SparkSession, landing: str, schema: StructType,
     ``history_path`` must start as a copy of ``stored_history`` (see
     ``fundlens.plans.jobs.import_history``).  Each batch first stores its
     lots, then recomputes the daily totals of every run date its loads can
-    change (its earliest date and all later ones, which may carry its loads
-    forward).  Each recomputed date is rebuilt from the stored history of
+    change: the load dates themselves and the later run dates whose
+    snapshot carries those loads forward.  Each recomputed date is rebuilt from the stored history of
     that date merged by key with the fresh totals, so the result never
     depends on what earlier batches wrote, and a replayed batch gives the
     same table.
@@ -120,8 +120,13 @@ def run_history_stream(spark: SparkSession, landing: str, schema: StructType,
             return
         _write_committed(batch, out, batch_id, "lots")
         lots = read_committed(spark, out, "lots")
-        dates = [r[0] for r in lots.select("Snapshot_Date").distinct()
-                 .filter(F.col("Snapshot_Date") >= F.lit(first)).collect()]
+        # Run dates whose snapshot uses one of this batch's (fund, load date):
+        # the load date itself and the later dates that carry it forward.
+        keys = batch.select("ETF_Ticker", F.col("Snapshot_Date").alias("Source_Date")).distinct()
+        affected = (snapshot.fund_sources(lots)
+                    .join(keys, ["ETF_Ticker", "Source_Date"], "left_semi")
+                    .select("Snapshot_Date").distinct())
+        dates = [r[0] for r in affected.collect()]
         rows = prices.daily_security_totals(
             prices.enrich_prices(snapshot.snapshot(lots, dates), bars))
         stage = f"{out}/_stage/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
