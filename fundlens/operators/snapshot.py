@@ -136,6 +136,13 @@ def merge_holdings(lots: DataFrame, dates: DateList = None) -> DataFrame:
     return joined.select("Snapshot_Date", "Source_Date", *LOT_COLUMNS)
 
 
+def snapshots_of(lots: DataFrame, *dates) -> list[DataFrame]:
+    """snapshot(D) for each given date, planned as one snapshot of all of
+    them and split by date, so the shared scans and shuffles run once."""
+    both = snapshot(lots, list(dates))
+    return [both.filter(F.col("Snapshot_Date") == lit_date(d)) for d in dates]
+
+
 def normalize_positions(lots: DataFrame) -> DataFrame:
     """Trim and upper-case tickers; keep finite, positive share counts."""
     return (lots.withColumn("Holding_Ticker", normalize_ticker("Holding_Ticker"))

@@ -142,8 +142,7 @@ def position_change_report(lots: DataFrame, responses: DataFrame, report_folder:
                            dates: tuple | None = None) -> DataFrame:
     """What each fund bought and sold between the last two run dates."""
     d, p = snapshot.require_two_dates(lots, given=dates)
-    today = snapshot.snapshot(lots, [d])
-    prev = snapshot.snapshot(lots, [p])
+    today, prev = snapshot.snapshots_of(lots, d, p)
     delta = changes.position_delta(today, prev)
     priced = prices.enrich_prices(today, prices.load_prices(responses))
     report = changes.value_delta(delta, priced)
@@ -155,8 +154,8 @@ def price_volume_report(lots: DataFrame, report_folder: str,
                         dates: tuple | None = None) -> dict[str, DataFrame]:
     """Signals between the last two run dates plus the per-security rollup."""
     d, p = snapshot.require_two_dates(lots, given=dates)
-    sig = changes.price_volume_signals(snapshot.snapshot(lots, [p]),
-                                       snapshot.snapshot(lots, [d]))
+    today, prev = snapshot.snapshots_of(lots, d, p)
+    sig = changes.price_volume_signals(prev, today)
     flows = changes.security_flows(sig)
     stamp = d.strftime("%Y%m%d")
     export_csv(sig, report_folder, f"price_volume_signals_{stamp}.csv")

@@ -287,14 +287,15 @@ def _two_dates(spark, root):
 def position_delta(spark, root):
     """Per fund and security, the share change between the last two run dates."""
     d, p = _two_dates(spark, root)
-    return changes.position_delta(_snap(spark, root, [d]), _snap(spark, root, [p]))
+    today, prev = snapshot.snapshots_of(_lots(spark, root), d, p)
+    return changes.position_delta(today, prev)
 
 
 def value_delta(spark, root):
     """Position changes valued at today's price, largest absolute value first."""
     d, p = _two_dates(spark, root)
-    today = _snap(spark, root, [d])
-    delta = changes.position_delta(today, _snap(spark, root, [p]))
+    today, prev = snapshot.snapshots_of(_lots(spark, root), d, p)
+    delta = changes.position_delta(today, prev)
     return changes.value_delta(delta, prices.enrich_prices(today, _bars(spark, root)))
 
 
@@ -302,8 +303,8 @@ def position_value_attribution(spark, root):
     """Each position's value change between the last two run dates, split
     into the part from share changes and the part from price changes."""
     d, p = _two_dates(spark, root)
-    return changes.value_attribution(_snap(spark, root, [d]), _snap(spark, root, [p]),
-                                     _bars(spark, root), d, p)
+    today, prev = snapshot.snapshots_of(_lots(spark, root), d, p)
+    return changes.value_attribution(today, prev, _bars(spark, root), d, p)
 
 
 def position_change_report(spark, root):
@@ -328,7 +329,8 @@ def position_changes_all_days(spark, root):
 def price_volume_signals(spark, root):
     """Lot pairs held on both dates, labelled by share and implied-price change."""
     d, p = _two_dates(spark, root)
-    return changes.price_volume_signals(_snap(spark, root, [p]), _snap(spark, root, [d]))
+    today, prev = snapshot.snapshots_of(_lots(spark, root), d, p)
+    return changes.price_volume_signals(prev, today)
 
 
 def security_flows(spark, root):
