@@ -103,3 +103,20 @@ def test_backfill_resume_and_rerun_leave_same_history(spark, tmp_path):
     assert sorted(first.collect()) == sorted(want.collect())
     assert sorted(again.collect()) == sorted(want.collect())
     assert first.filter(F.col("Holding_Ticker") == "OLD").count() == 1
+
+
+def test_dated_write_replaces_only_its_dates(spark, tmp_path):
+    from fundlens.sources.sinks import write_snapshot
+    d1, d2 = dt.date(2026, 5, 4), dt.date(2026, 5, 5)
+    schema = "Snapshot_Date date, k string, v double"
+    path = str(tmp_path / "snap")
+    first = spark.createDataFrame([(d1, "a", 1.0), (d1, "b", 2.0), (d2, "a", 3.0)], schema)
+    counts = {r.Snapshot_Date: r.Rows for r in write_snapshot(first, path).collect()}
+    assert counts == {d1: 2, d2: 1}
+    rerun = spark.createDataFrame([(d2, "a", 9.0), (d2, "c", 4.0)], schema)
+    counts = {r.Snapshot_Date: r.Rows for r in write_snapshot(rerun, path).collect()}
+    assert counts == {d2: 2}
+    again = write_snapshot(rerun, path)
+    assert {r.Snapshot_Date: r.Rows for r in again.collect()} == {d2: 2}
+    stored = sorted((r.Snapshot_Date, r.k, r.v) for r in spark.read.parquet(path).collect())
+    assert stored == [(d1, "a", 1.0), (d1, "b", 2.0), (d2, "a", 9.0), (d2, "c", 4.0)]
