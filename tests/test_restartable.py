@@ -120,3 +120,21 @@ def test_dated_write_replaces_only_its_dates(spark, tmp_path):
     assert {r.Snapshot_Date: r.Rows for r in again.collect()} == {d2: 2}
     stored = sorted((r.Snapshot_Date, r.k, r.v) for r in spark.read.parquet(path).collect())
     assert stored == [(d1, "a", 1.0), (d1, "b", 2.0), (d2, "a", 9.0), (d2, "c", 4.0)]
+
+
+def test_exported_report_reads_back_in_order(spark, tmp_path):
+    import csv as pycsv
+    from fundlens.sources.sinks import export_csv, read_lines
+    rows = [("F1", "A,B", 1.5, None), ("F2", 'say "x"', -2.25, 3.0), ("F3", "", 1e-7, 1e12)]
+    df = spark.createDataFrame(rows, "fund string, name string, x double, y double")
+    df = df.orderBy(F.col("x").desc())
+    path = export_csv(df, str(tmp_path / "reports"), "holdings_delta_report.csv")
+    lines = read_lines(spark, path).orderBy("line_no").collect()
+    assert lines[0].text == "fund,name,x,y" and lines[0].file_name == "holdings_delta_report.csv"
+    with open(path.replace("file:", ""), newline="", encoding="utf-8") as fh:
+        back = list(pycsv.reader(fh))[1:]
+    want = sorted(rows, key=lambda r: -r[2])
+    assert [r[0] for r in back] == [w[0] for w in want]
+    assert [r[1] for r in back] == [w[1] for w in want]
+    assert [float(r[2]) for r in back] == [w[2] for w in want]
+    assert [None if r[3] == "" else float(r[3]) for r in back] == [w[3] for w in want]
