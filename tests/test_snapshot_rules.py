@@ -195,3 +195,13 @@ def test_value_attribution_adds_up(spark):
     y = out["Y"]
     assert y.Value_Change == -12.0 and y.Share_Effect + y.Price_Effect == y.Value_Change
     assert out["Z"].Price_Prev is None and out["Z"].Value_Today == 14.0
+
+
+def test_ownership_top_fund_ties_go_to_smallest_id(spark):
+    b = lots(spark, [lot(D1, "FZ", "X", 5.0, line=1), lot(D1, "FA", "X", 2.0, line=1),
+                     lot(D1, "FA", "X", 3.0, line=2), lot(D1, "FM", "X", 1.0, line=1)])
+    r = snapshot.ownership_concentration(snapshot.snapshot(b)).first()
+    assert (r.Holders, r.Total_Market_Shares, r.Top_Fund) == (3, 11.0, "FA")
+    assert r.Top_Fund_Share == pytest.approx(5 / 11)
+    approx = snapshot.approx_holder_counts(snapshot.snapshot(b)).first()
+    assert approx.Approx_Holders == 3
