@@ -205,3 +205,20 @@ def test_ownership_top_fund_ties_go_to_smallest_id(spark):
     assert r.Top_Fund_Share == pytest.approx(5 / 11)
     approx = snapshot.approx_holder_counts(snapshot.snapshot(b)).first()
     assert approx.Approx_Holders == 3
+
+
+def test_theme_and_lookup_reports(spark):
+    rows = [lot(D1, "FB", "URN", 2.0, line=1, name="Big Uranium Corp", w=1.0),
+            lot(D1, "FA", "URN", 1.0, line=2, name="Big Uranium Corp", w=None),
+            lot(D1, "FA", "URN", 1.0, line=3, name="Big Uranium Corp", w=5.0),
+            lot(D1, "FC", "vz ", 1.0, line=4, name="Verizon", w=2.0),
+            lot(D1, "FC", "QQ", 1.0, line=5, name=None)]
+    snap = snapshot.snapshot(lots(spark, rows))
+    priced = snap.withColumn("Price", snapshot.F.lit(2.0)).withColumn(
+        "Market_Value", snapshot.F.col("Shares") * 2.0)
+    theme = reports.theme_exposure(priced).collect()
+    assert [(r.Holding_Ticker, r.Total_Value, r.Held_By) for r in theme] == [
+        ("URN", 8.0, "FA, FB")]
+    look = reports.reverse_lookup(priced, ["VZ", "URN"]).collect()
+    assert [(r.Holding_Ticker, r.ETF_Ticker, r.Weight_Percent) for r in look] == [
+        ("URN", "FA", 5.0), ("URN", "FB", 1.0), ("URN", "FA", None), ("VZ", "FC", 2.0)]
