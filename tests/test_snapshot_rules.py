@@ -222,3 +222,21 @@ def test_theme_and_lookup_reports(spark):
     look = reports.reverse_lookup(priced, ["VZ", "URN"]).collect()
     assert [(r.Holding_Ticker, r.ETF_Ticker, r.Weight_Percent) for r in look] == [
         ("URN", "FA", 5.0), ("URN", "FB", 1.0), ("URN", "FA", None), ("VZ", "FC", 2.0)]
+
+
+def test_freshness_trend_counts_latest_report_per_run(spark):
+    from fundlens.operators.quality import freshness_trend
+    t1, t2 = T(2026, 5, 4, 20), T(2026, 5, 4, 22)
+    rep = spark.createDataFrame([
+        (D1, "F", None, None, "read_failed", 0, t1),
+        (D1, "F", D1, D1, "fresh", 10, t2),
+        (D2, "F", D1, D1, "stale", 5, t1),
+        (D2, "F", None, D1, "unknown", 7, t1),
+        (D3, "G", None, None, "missing_ticker_column", 0, t1),
+    ], "Report_Date date, ETF_Ticker string, File_Date date, Expected_Date date, "
+       "Status string, Row_Count long, loaded_at timestamp")
+    got = {r.ETF_Ticker: r for r in freshness_trend(rep).collect()}
+    f = got["F"]
+    assert (f.Runs, f.Fresh, f.Stale, f.Unknown, f.Failed) == (2, 1, 0, 1, 0)
+    assert (f.Last_Report_Date, f.Last_Status) == (D2, "unknown")
+    assert (got["G"].Runs, got["G"].Failed) == (1, 1)
