@@ -36,6 +36,8 @@ def test_components(spark):
 @pytest.mark.parametrize("tile, size, percent", [(1500, 4, 85), (6, 5, 80)])
 def test_classes_match_all_pairs(spark, monkeypatch, tile, size, percent):
     monkeypatch.setattr(jaccard_join, "TILE", tile)
+    monkeypatch.setattr(jaccard_join, "VERIFIED_TILE", tile)
+    monkeypatch.setattr(jaccard_join, "CLASSES", np.array([tile // 10, 70]))
     rng = random.Random(tile)
     rows = made_up_texts(tile)
     for i, text, *_ in list(rows):
@@ -58,6 +60,17 @@ def test_classes_match_all_pairs(spark, monkeypatch, tile, size, percent):
     assert found == {i: (len(sets[i]), low[i]) for i in ids}
 
 
+def test_common_items_and_cells(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_COLUMNS", 64)
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 400, k)).astype(np.uint64) for k in (1, 50, 300, 300, 900)]
+    a, b = np.triu_indices(5, 1)
+    assert jaccard_join.common_items(sets, a, b).tolist() == [len(np.intersect1d(sets[i], sets[j])) for i, j in zip(a, b, strict=True)]
+    cells = [np.bincount((s % np.uint64(w)).astype(int), minlength=w).astype(np.uint8).tobytes() for s, w in zip(sets, (64, 64, 256, 64, 256), strict=True)]
+    apart = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(a, b, strict=True)])
+    assert (jaccard_join.cell_differences(cells, a, b) <= apart).all()
+
+
 def test_no_documents(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
