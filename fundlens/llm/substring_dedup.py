@@ -48,7 +48,7 @@ def _grams_of(part: pa.RecordBatch) -> np.ndarray:
 
 def _packer(window: int, buckets: int, frequent: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=6 << 20):
             ids = np.asarray(part.column("doc_id"), dtype=np.int64)
             if len(ids) > 1 and (ids[1:] < ids[:-1]).any():
                 order = np.argsort(ids, kind="stable")
