@@ -53,8 +53,14 @@ JUNK_TICKER_WORDS = ["Total", "Cash", "--", "NaN", "As of", "AsOf", "Date", "#"]
 DELIMITERS = [",", ";", "\t", "|"]
 
 # First date-like match of a qualifying line.
-DATE_PATTERN = (r"(\d{1,2}-[A-Za-z]{3}-\d{2,4}|[A-Za-z]{3,9}\s+\d{1,2},?\s+\d{2,4}"
-                r"|\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{2,4})")
+_YEAR_DIGITS = r"\d{2,4}"
+DATE_SHAPES = {
+    "06-May-2026": r"\d\d?-[A-Za-z]{3}-" + _YEAR_DIGITS,
+    "May 6, 2026": r"[A-Za-z]{3,9}\s+\d\d?,?\s+" + _YEAR_DIGITS,
+    "2026-05-06": r"\d{4}-\d\d-\d\d",
+    "5/6/2026": r"\d\d?/\d\d?/" + _YEAR_DIGITS,
+}
+DATE_PATTERN = f"({'|'.join(DATE_SHAPES.values())})"
 DATE_LINE_WORDS = ["as of", "asof", "date", "holdings"]
 DATE_LINE_VETO = "maturity"
 
@@ -110,27 +116,51 @@ def detect_header(candidates: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- tokenizing
 
-def _field_regex(d: str) -> str:
-    e = "\\t" if d == "\t" else ("\\|" if d == "|" else d)
-    return f'(?:^|{e})("(?:[^"]|"")*"|[^{e}]*)'
+# A field is quoted only when a quote is its first character; an inch mark
+# inside a name is ordinary text.  All repetitions are possessive, so a field of
+# any length is matched without recursion.
+_QUOTED = '"(?:[^"]++|"")*+'
+
+
+def _delimiter_regex(d: str) -> str:
+    return {"\t": "\\t", "|": "\\|"}.get(d, d)
+
+
+def _per_delimiter(delim: Column, make) -> Column:
+    """``make(d)`` for the row's delimiter; commas when it is unknown."""
+    out = F.when(delim == DELIMITERS[1], make(DELIMITERS[1]))
+    for d in DELIMITERS[2:]:
+        out = out.when(delim == d, make(d))
+    return out.otherwise(make(DELIMITERS[0]))
 
 
 def split_fields(record: Column, delim: Column) -> Column:
     """Quote-aware split of one record by the file's delimiter."""
-    branches = None
-    for d in DELIMITERS:
-        part = F.regexp_extract_all(record, F.lit(_field_regex(d)), 1)
-        branches = (F.when(delim == d, part) if branches is None
-                    else branches.when(delim == d, part))
-    raw = branches.otherwise(F.regexp_extract_all(record, F.lit(_field_regex(",")), 1))
-    return F.transform(raw, _unquote)
+    def fields(d: str) -> Column:
+        e = _delimiter_regex(d)
+        return F.regexp_extract_all(F.concat(F.lit(d), record), F.lit(f'{e}({_QUOTED}"[^{e}]*+|[^{e}]*+)'), 1)
+    return F.transform(_per_delimiter(delim, fields), _unquote)
 
 
 def _unquote(f: Column) -> Column:
     """Quoted fields lose their quotes and doubled quotes become one."""
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    stripped = F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"')
-    return F.when(quoted, stripped).otherwise(f)
+    whole = f'(?s)^{_QUOTED}"'
+    inner = F.regexp_extract(f, f'^"((?:[^"]++|"")*+)"', 1)
+    return F.when(f.rlike(whole), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), F.regexp_replace(f, whole, ""))).otherwise(f)
+
+
+def quote_steps(text: Column, delim: Column) -> tuple[Column, Column]:
+    """Whether a line ends inside a quoted field, when entered outside and inside one."""
+    def opens(d: str) -> str:
+        e = _delimiter_regex(d)
+        return f'(?:(?:{_QUOTED}"|(?!"))[^{e}]*+{e})*+{_QUOTED}\\z'
+
+    def inside(d: str) -> str:
+        e = _delimiter_regex(d)
+        return f'\\A(?:[^"]++|"")*+(?:\\z|"[^{e}]*+{e}{opens(d)})'
+
+    return (_per_delimiter(delim, lambda d: text.rlike("\\A" + opens(d))),
+            _per_delimiter(delim, lambda d: text.rlike(inside(d))))
 
 
 def to_null_token(f: Column) -> Column:
@@ -158,48 +188,62 @@ def line_chunk(line_no: Column) -> Column:
 def with_record_starts(rest: DataFrame) -> DataFrame:
     """Add ``rec``: the first line of the record each line belongs to.
 
-    A line starts a record when the quotes before it in the file are
-    balanced.  The running quote parity is computed in two levels: within
-    chunks of ``CHUNK_LINES`` lines (windows over file and chunk), plus an
-    offset per chunk from a window over the small per-chunk table.  The
-    record start is carried across chunk borders the same way.
+    Needs file_id, line_no, text and the file's ``delim``.  Every line either
+    settles whether the next one starts inside a quoted field (``known``), or
+    passes the state on, possibly reversed (``turn``).  The last line that
+    settles it and the turns since then give the state before any line.  This is
+    done within chunks of ``CHUNK_LINES`` lines, for both states a chunk may be
+    entered in, and then across the small per-chunk table, so a very large file
+    spreads over many tasks.
     """
     if "chunk" not in rest.columns:
         rest = rest.withColumn("chunk", line_chunk(F.col("line_no")))
-    q = F.pmod(count_char("text", '"'), F.lit(2))
-    rest = rest.withColumn("q", q)
+    outside, inside = quote_steps(F.col("text"), F.col("delim"))
+    rest = rest.withColumns({"o": outside, "i": inside})
+    rest = rest.withColumns({"known": F.when(F.col("o") == F.col("i"), F.col("o").cast("int")),
+                             "turn": (F.col("o") & ~F.col("i")).cast("int")})
     in_chunk = Window.partitionBy("file_id", "chunk").orderBy("line_no")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    across = (Window.partitionBy("file_id").orderBy("chunk")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    rest = rest.withColumn("lp", F.coalesce(F.sum("q").over(before), F.lit(0)))
-    # Per chunk: its quote parity and its last record start for either
-    # parity coming in from earlier chunks.
-    lp_even = F.pmod(F.col("lp"), F.lit(2)) == 0
+    rest = _quote_state(rest, in_chunk, "known", "turn", "at", "turns")
+    for name, entered in (("from_out", 0), ("from_in", 1)):
+        rest = rest.withColumn(name, F.coalesce("at", F.pmod(F.col("turns") + entered, F.lit(2))) == 0)
+
+    last = F.max_by(F.struct("known", "turn", "at", "turns"), "line_no")
     chunks = rest.groupBy("file_id", "chunk").agg(
-        F.sum("q").alias("cq"),
-        F.max(F.when(lp_even, F.col("line_no"))).alias("ls_even"),
-        F.max(F.when(~lp_even, F.col("line_no"))).alias("ls_odd"))
-    chunks = chunks.withColumn("off", F.coalesce(F.sum("cq").over(across), F.lit(0)))
-    actual = F.when(F.pmod(F.col("off"), F.lit(2)) == 0, F.col("ls_even")).otherwise(
-        F.col("ls_odd"))
-    chunks = chunks.withColumn("last_start", actual)
-    chunks = chunks.withColumn("prev_start", F.max("last_start").over(across))
-    rest = rest.join(chunks.select("file_id", "chunk", "off", "prev_start"),
-                     ["file_id", "chunk"])
-    starts = F.pmod(F.col("off") + F.col("lp"), F.lit(2)) == 0
-    rest = rest.withColumn("lrec", F.max(F.when(starts, F.col("line_no"))).over(upto))
-    return rest.withColumn("rec", F.coalesce(F.col("lrec"), F.col("prev_start")))
+        last.alias("last"), F.max(F.when(F.col("from_out"), F.col("line_no"))).alias("start_out"),
+        F.max(F.when(F.col("from_in"), F.col("line_no"))).alias("start_in"))
+    turned = F.pmod(F.col("last.turns") + F.col("last.turn"), F.lit(2))
+    chunks = chunks.withColumns({
+        "known": F.coalesce("last.known", F.when(F.col("last.at").isNotNull(), F.pmod(F.col("last.at") + F.col("last.turn"), F.lit(2)))),
+        "turn": turned})
+    across = Window.partitionBy("file_id").orderBy("chunk")
+    chunks = _quote_state(chunks, across, "known", "turn", "at", "turns")
+    chunks = chunks.withColumn("entered", F.coalesce("at", F.pmod(F.col("turns"), F.lit(2))))
+    chunks = chunks.withColumn("last_start", F.when(F.col("entered") == 0, F.col("start_out")).otherwise(F.col("start_in")))
+    chunks = chunks.withColumn("prev_start", F.max("last_start").over(across.rowsBetween(Window.unboundedPreceding, -1)))
+    rest = rest.join(chunks.select("file_id", "chunk", "entered", "prev_start"), ["file_id", "chunk"])
+    starts = F.when(F.col("entered") == 0, F.col("from_out")).otherwise(F.col("from_in"))
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    return rest.withColumn("rec", F.coalesce(F.max(F.when(starts, F.col("line_no"))).over(upto), F.col("prev_start")))
+
+
+def _quote_state(rows: DataFrame, window, known: str, turn: str, at: str, turns: str) -> DataFrame:
+    """State before each row where an earlier row settles it (``at``), and all turns before it."""
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn(turns, F.coalesce(F.sum(turn).over(before), F.lit(0)))
+    # A settled state is stored as it would be had no turn come before it.
+    base = F.when(F.col(known).isNotNull(), F.pmod(F.col(known) + F.col(turns) + F.col(turn), F.lit(2)))
+    rows = rows.withColumn("_base", base)
+    rows = rows.withColumn("_base", F.last("_base", ignorenulls=True).over(before))
+    return rows.withColumn(at, F.pmod(F.col("_base") + F.col(turns), F.lit(2))).drop("_base")
 
 
 def parse_delimited(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Records below each text file's header, as arrays of cell texts.
 
-    A quoted field may span lines: lines are regrouped into records by the
-    running parity of quote characters within the file (see
-    ``with_record_starts``), then each record is tokenized.  Records with more fields
-    than the header are dropped; shorter ones are padded with NULL.
+    A quoted field may span lines: lines are regrouped into records by whether
+    they start inside one (see ``with_record_starts``), then each record is
+    tokenized.  Records with more fields than the header are dropped; shorter
+    ones are padded with NULL.
     """
     h = headers.select("file_id", "header_line_no")
     body = lines.join(h, "file_id")
@@ -208,7 +252,7 @@ def parse_delimited(lines: DataFrame, headers: DataFrame) -> DataFrame:
     head = head.withColumn("delim", pick_delimiter(F.col("header_text")))
     head = head.withColumn("header", split_fields(F.col("header_text"), F.col("delim")))
     rest = body.filter(F.col("line_no") > F.col("header_line_no"))
-    rest = with_record_starts(rest)
+    rest = with_record_starts(rest.join(head.select("file_id", "delim"), "file_id"))
     recs = (rest.groupBy("file_id", "rec")
             .agg(F.array_join(F.transform(
                 F.array_sort(F.collect_list(F.struct("line_no", "text"))),
