@@ -16,11 +16,11 @@ from fundlens.session import ensure_partition_overwrite, scratch_path
 def write_dated(df: DataFrame, path: str, date_col: str) -> None:
     """Write ``df`` partitioned by ``date_col``, replacing only its dates.
 
-    Rows are clustered by date before the write so each task writes few
-    files per date.
+    Rows are gathered by date before the write, and a date with much data is
+    split over several tasks and files.
     """
     ensure_partition_overwrite(df.sparkSession)
-    (df.repartition(date_col).write.mode("overwrite")
+    (df.hint("rebalance", date_col).write.mode("overwrite")
      .partitionBy(date_col).parquet(path))
 
 
@@ -44,42 +44,39 @@ def write_snapshot(df: DataFrame, path: str, date_col: str = "Snapshot_Date",
 def export_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """Write ordered rows as one UTF-8 CSV file ``folder/file_name``.
 
-    The ordered rows are gathered into one output partition (a single
-    file is the point of a report), written next to the target, and moved
-    into place with the Hadoop file system API.
+    The rows are sorted and written in parallel; the parts are then joined in
+    order into the one file that a report is, on whatever store ``folder`` is.
+    A report of the same name is replaced.
     """
     spark = df.sparkSession
     stage = scratch_path(spark, "export")
-    (df.coalesce(1).write.mode("overwrite")
-     .option("header", True).option("escape", '"').option("encoding", "UTF-8")
-     .option("nullValue", "").option("emptyValue", '""')
+    (df.write.option("header", False).option("escape", '"').option("encoding", "UTF-8")
+     .option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(stage))
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    src_dir = jvm.org.apache.hadoop.fs.Path(stage)
-    fs = src_dir.getFileSystem(conf)
-    parts = [s.getPath() for s in fs.listStatus(src_dir)
-             if s.getPath().getName().startswith("part-")]
-    target_dir = jvm.org.apache.hadoop.fs.Path(folder)
-    fs.mkdirs(target_dir)
-    target = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + file_name)
-    if fs.exists(target):
-        raise FileExistsError(f"report already exists: {target}")
-    if parts:
-        fs.rename(parts[0], target)
-    else:
-        out = fs.create(target)
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    source = hadoop.fs.Path(stage)
+    parts = source.getFileSystem(conf)
+    target = hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
+    names = sorted(f.getPath().getName() for f in parts.listStatus(source) if f.getPath().getName().startswith("part-"))
+    out = target.getFileSystem(conf).create(target, True)
+    try:
         out.write(bytearray((",".join(df.columns) + "\n").encode("utf-8")))
+        for name in names:
+            part = parts.open(hadoop.fs.Path(source, name))
+            try:
+                hadoop.io.IOUtils.copyBytes(part, out, conf, False)
+            finally:
+                part.close()
+    finally:
         out.close()
-    fs.delete(src_dir, True)
-    return folder.rstrip("/") + "/" + file_name
+    parts.delete(source, True)
+    return target.toString()
 
 
 def read_lines(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
     """Lines of a text file with 0-based line numbers, in file order."""
-    txt = spark.read.text(path)
-    indexed = txt.rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
-    out = spark.createDataFrame(indexed, "text string, line_no long")
     name = file_name or path.rstrip("/").split("/")[-1]
-    return out.select(F.lit(name).alias("file_name"), "line_no", "text")
+    text = F.regexp_replace("value", "\n\\z", "")
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split(text, "\n", -1)).alias("line_no", "text"))
+    return lines.select(F.lit(name).alias("file_name"), F.col("line_no").cast("long").alias("line_no"), "text")
