@@ -150,8 +150,16 @@ def lenient_number(c: str | Column) -> Column:
 # Shares are summed as exact decimals: a double sum depends on the order of
 # its terms, which would make "did the total change" tests flip between runs.
 EXACT_SUM_TYPE = "decimal(38,10)"
+EXACT_FROM, EXACT_BELOW = 1e-3, 1e22
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Order-independent sum of finite doubles, returned as double."""
-    return F.sum(col_(c).cast(EXACT_SUM_TYPE)).cast("double")
+    """Order-independent sum of finite doubles, returned as double.
+
+    Groups with a value too small or too large for exact decimals are summed as
+    doubles instead, so every finite value counts.
+    """
+    x = col_(c)
+    size = F.abs(x)
+    beyond = F.count_if((x != 0) & ((size < EXACT_FROM) | (size >= EXACT_BELOW)))
+    return F.when(beyond == 0, F.try_sum(x.try_cast(EXACT_SUM_TYPE)).cast("double")).otherwise(F.sum(x))

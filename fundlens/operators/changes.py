@@ -52,10 +52,13 @@ def _shift_to_next(df: DataFrame, cal: DataFrame) -> DataFrame:
         F.broadcast(nxt.drop("next_idx")), "Prev_Date")
 
 
-def position_changes_all_days(snap: DataFrame) -> DataFrame:
-    """position_delta for every consecutive pair of run dates in one job."""
+def position_changes_all_days(snap: DataFrame, lots: DataFrame | None = None) -> DataFrame:
+    """position_delta for every consecutive pair of run dates in one job.
+
+    With ``lots``, a run date counts even when none of its lots was valid.
+    """
     sums = position_sums(snap)
-    cal = date_index(snap)
+    cal = date_index(snap if lots is None else lots)
     today = sums.withColumnRenamed("Shares", "Shares_Today")
     prev = _shift_to_next(sums, cal).withColumnRenamed("Shares", "Shares_Prev")
     pairs = F.broadcast(_shift_to_next(
@@ -178,9 +181,9 @@ def price_volume_signals(prev: DataFrame, today: DataFrame,
     return out.select(SIGNAL_COLUMNS).orderBy(F.col("Delta_Shares").desc())
 
 
-def signals_all_days(snap: DataFrame) -> DataFrame:
-    """price_volume_signals for every consecutive pair of run dates."""
-    cal = date_index(snap)
+def signals_all_days(snap: DataFrame, lots: DataFrame | None = None) -> DataFrame:
+    """price_volume_signals for every consecutive pair of run dates (of ``lots``, if given)."""
+    cal = date_index(snap if lots is None else lots)
     base = snap.select("Snapshot_Date", *KEY, "Shares", "Market_Value")
     t = _lot_side(base, "T")
     p = _shift_to_next(_lot_side(base, "T1"), cal)

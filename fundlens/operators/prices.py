@@ -30,11 +30,16 @@ PRICE_COLUMNS = ["Price", "Open", "High", "Low", "Volume", "VWAP"]
 
 
 def load_prices(responses: DataFrame) -> DataFrame:
-    """One row per bar of every status-200 JSON body with results."""
+    """One row per bar of every status-200 JSON body with results.
+
+    The body is read as the only element of an array, which fails when text
+    follows the JSON value.
+    """
     parsed = (responses.filter(F.col("status") == 200)
               .select("response_id", "Price_Date", "requested_at",
-                      F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE"})
-                      .alias("j")))
+                      F.from_json(F.concat(F.lit("["), "body", F.lit("]")), ArrayType(BODY_SCHEMA),
+                                  {"mode": "PERMISSIVE"}).alias("all"))
+              .filter(F.size("all") == 1).withColumn("j", F.get("all", F.lit(0))))
     bars = parsed.select("response_id", "Price_Date", "requested_at",
                          F.explode("j.results").alias("b"))
     return bars.select("response_id", "Price_Date", "requested_at",

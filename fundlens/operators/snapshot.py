@@ -68,11 +68,16 @@ def fund_sources(lots: DataFrame, dates: DateList = None) -> DataFrame:
     """For every run date D and fund: the load (Source_Date, loaded_at) it uses.
 
     Columns: Snapshot_Date (D), ETF_Ticker, Source_Date, loaded_at, idx
-    (index of D) and src_idx (index of Source_Date).
+    (index of D) and src_idx (index of Source_Date).  A given date need not be a
+    run date; it gets the newest load on or before it.
     """
     loads = (lots.groupBy("ETF_Ticker", "Snapshot_Date")
              .agg(F.max("loaded_at").alias("loaded_at")))
-    cal = F.broadcast(date_index(loads))
+    wanted = as_dates(dates)
+    days = loads.select("Snapshot_Date")
+    if wanted:
+        days = days.union(lots.sparkSession.createDataFrame([(d,) for d in wanted], "Snapshot_Date date"))
+    cal = F.broadcast(date_index(days))
     loads = loads.join(cal, loads.Snapshot_Date == cal.Run_Date).drop("Run_Date")
     w = Window.partitionBy("ETF_Ticker").orderBy("idx")
     loads = loads.withColumn(
@@ -82,7 +87,6 @@ def fund_sources(lots: DataFrame, dates: DateList = None) -> DataFrame:
         F.col("idx").alias("src_idx"),
         F.explode(F.sequence(F.col("idx"), F.col("next_idx") - 1)).alias("idx"))
     out = spans.join(cal.select(F.col("Run_Date").alias("Snapshot_Date"), "idx"), "idx")
-    wanted = as_dates(dates)
     if wanted is not None:
         out = out.filter(F.col("Snapshot_Date").isin(wanted))
     return out
