@@ -78,22 +78,45 @@ def plan_clean(files: DataFrame, persist: bool = False) -> CleanRun:
 
 
 def clean_provider_files(files: DataFrame, lots_path: str | None = None,
-                         report_folder: str | None = None) -> DataFrame:
+                         report_folder: str | None = None,
+                         freshness_path: str | None = None) -> DataFrame:
     """Clean every delivered file; optionally store lots and the report.
 
     Lots are written partitioned by run date, replacing those dates, so a
     rerun on the same input gives the same table.  The freshness report is
     written as one ordered CSV file.  Unreadable files never fail the run:
-    they surface as ``read_failed`` rows of the report.
+    they surface as ``read_failed`` rows of the report, which
+    ``freshness_path`` stores as a table too.
     """
     if lots_path is None:
         return plan_clean(files).lots
     run = plan_clean(files, persist=True)
     try:
         write_dated(run.lots, lots_path, "Snapshot_Date")
+        if freshness_path is not None:
+            run.freshness.write.mode("overwrite").parquet(freshness_path)
         if report_folder is not None:
             export_csv(run.freshness, report_folder, "data_freshness_report.csv")
     finally:
         for df in (run.records, run.lines, run.sheets):
             df.unpersist()
     return files.sparkSession.read.parquet(lots_path).select(LOT_COLUMNS)
+
+
+def as_holding_lots(cleaned: DataFrame, files: DataFrame) -> DataFrame:
+    """Cleaned lots in the layout of the holdings table.
+
+    All files of a fund and run date form one load, timed by the last of them,
+    so a second delivery adds to the first and a rerun replaces both.
+    """
+    funds = cleaned.select("file_id", "ETF_Ticker", "Snapshot_Date").distinct()
+    known = files.select("file_id", F.col("path").alias("source_path"), "fetched_at").join(funds, "file_id")
+    loads = known.groupBy("ETF_Ticker", "Snapshot_Date").agg(F.max("fetched_at").alias("loaded_at"))
+    return (cleaned.join(known.select("file_id", "source_path"), "file_id").join(loads, ["ETF_Ticker", "Snapshot_Date"])
+            .drop("file_id"))
+
+
+def as_fund_reports(freshness: DataFrame, files: DataFrame) -> DataFrame:
+    """Freshness rows in the layout of the stored reports of past runs."""
+    return (freshness.join(files.select("file_id", F.col("run_date").alias("Report_Date"), F.col("fetched_at").alias("loaded_at")), "file_id")
+            .drop("file_id"))

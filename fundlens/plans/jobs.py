@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.operators import changes, crawl, market, prices, reports, snapshot
+from fundlens.operators import changes, crawl, market, prices, quality, reports, snapshot
 from fundlens.operators.market import HISTORY_COLUMNS
 from fundlens.sources.sinks import export_csv, write_dated, write_snapshot
 
@@ -212,11 +212,20 @@ def plan_fetch_attempts(manifest: DataFrame, files: DataFrame, run_date, out: st
     return _spark(manifest).read.parquet(f"{out}/fetch_list")
 
 
+def freshness_job(report: DataFrame, out: str) -> DataFrame:
+    """Store the freshness report, and export it as CSV with the worst files first."""
+    report.write.mode("overwrite").parquet(f"{out}/freshness")
+    stored = _spark(report).read.parquet(f"{out}/freshness")
+    export_csv(stored.orderBy(quality.status_rank(), "ETF_Ticker", "file_id"), out, "data_freshness_report.csv")
+    return stored
+
+
 def summarize_fetch_log(attempts: DataFrame, out: str) -> dict[str, DataFrame]:
     summary = crawl.summarize_fetches(attempts)
     summary.write.mode("overwrite").parquet(f"{out}/fetch_log")
-    totals = crawl.fetch_totals(summary)
-    return {"log": _spark(attempts).read.parquet(f"{out}/fetch_log"), "totals": totals}
+    log = _spark(attempts).read.parquet(f"{out}/fetch_log")
+    crawl.fetch_totals(log).write.mode("overwrite").parquet(f"{out}/fetch_totals")
+    return {"log": log, "totals": _spark(attempts).read.parquet(f"{out}/fetch_totals")}
 
 
 def discover_links_job(pages: DataFrame, out: str) -> DataFrame:

@@ -109,8 +109,8 @@ def coerce_numerics(spark, root):
 
 
 def freshness_report(spark, root):
-    """One freshness status and cleaned-row count per delivered file."""
-    return _clean(spark, root).freshness
+    """One freshness status and cleaned-row count per delivered file, also written as CSV."""
+    return jobs.freshness_job(_clean(spark, root).freshness, scratch_path(spark, "freshness"))
 
 
 def incremental_clean_new_files(spark, root):
@@ -169,6 +169,7 @@ def check_ratio_sums(spark, root):
 
 def latest_snapshots(spark, root):
     """The two newest run dates of the holdings table."""
+    snapshot.require_two_dates(_lots(spark, root))
     return snapshot.latest_dates(_lots(spark, root))
 
 
@@ -249,10 +250,12 @@ def _history(spark, root):
 
 
 def upsert_history(spark, root):
-    """Stored history merged by key with the newest run date's totals."""
+    """Stored history with the newest run date's totals; only that date is rewritten."""
     d = _newest(spark, root)
+    out = scratch_path(spark, "history")
+    jobs.import_history(_history(spark, root), f"{out}/history")
     rows = prices.daily_security_totals(_priced(spark, root, [d]))
-    return market.upsert_history(_history(spark, root), rows)
+    return jobs.upsert_stored_history(spark, f"{out}/history", rows, f"{out}/stage", touched=[d])
 
 
 def update_security_history(spark, root):
@@ -323,7 +326,7 @@ def export_report(spark, root):
 
 def position_changes_all_days(spark, root):
     """Position changes for every pair of consecutive run dates."""
-    return changes.position_changes_all_days(_snap(spark, root))
+    return changes.position_changes_all_days(_snap(spark, root), _lots(spark, root))
 
 
 def price_volume_signals(spark, root):
@@ -346,12 +349,12 @@ def price_volume_report(spark, root):
 
 def signals_all_days(spark, root):
     """Price/volume signals for every pair of consecutive run dates."""
-    return changes.signals_all_days(_snap(spark, root))
+    return changes.signals_all_days(_snap(spark, root), _lots(spark, root))
 
 
 def security_flows_all_days(spark, root):
     """Net share flow per security for every pair of consecutive run dates."""
-    return changes.security_flows(changes.signals_all_days(_snap(spark, root)), by_date=True)
+    return changes.security_flows(changes.signals_all_days(_snap(spark, root), _lots(spark, root)), by_date=True)
 
 
 # ------------------------------------------------------------------ market
@@ -465,8 +468,8 @@ def plan_fetch_attempts(spark, root):
 
 
 def summarize_fetches(spark, root):
-    """One outcome per download job from the attempt log."""
-    return crawl.summarize_fetches(_t(spark, root, "fetch_attempts"))
+    """One outcome per download job, stored as the fetch log with its totals."""
+    return jobs.summarize_fetch_log(_t(spark, root, "fetch_attempts"), scratch_path(spark, "fetch-log"))["log"]
 
 
 def extract_links(spark, root):
