@@ -167,7 +167,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT)
 def decode_tokens(ids: list[int], tokens: dict[int, bytes]) -> bytes:
     """The bytes of a token sequence, joined up the tree."""
     if len(ids) <= 4096:
-        return b"".join([tokens[i] for i in ids])
+        return b"".join(map(tokens.__getitem__, ids))
     half = len(ids) // 2
     return decode_tokens(ids[:half], tokens) + decode_tokens(ids[half:], tokens)
 
@@ -181,7 +181,10 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [decode_tokens(x or [], tokens) for x in part.column("ids").to_pylist()]
+                column = part.column("ids")
+                ids = column.flatten().to_numpy().tolist()
+                ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy()).tolist()
+                texts = [decode_tokens(ids[a:b], tokens) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
 
     schema = T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())])
