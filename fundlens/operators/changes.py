@@ -8,7 +8,9 @@ calendar, so every consecutive pair is compared in one job without a loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.expressions import exact_sum
@@ -52,10 +54,11 @@ def _shift_to_next(df: DataFrame, cal: DataFrame) -> DataFrame:
         F.broadcast(nxt.drop("next_idx")), "Prev_Date")
 
 
-def position_changes_all_days(snap: DataFrame, lots: DataFrame | None = None) -> DataFrame:
-    """position_delta for every consecutive pair of run dates in one job.
+def paired_positions(snap: DataFrame, lots: DataFrame | None = None) -> DataFrame:
+    """Each position's summed shares on every run date and on the one before.
 
-    With ``lots``, a run date counts even when none of its lots was valid.
+    A side on which the fund lacks the security is NULL.  With ``lots``, a run
+    date counts even when none of its lots was valid.
     """
     sums = position_sums(snap)
     cal = date_index(snap if lots is None else lots)
@@ -64,26 +67,36 @@ def position_changes_all_days(snap: DataFrame, lots: DataFrame | None = None) ->
     pairs = F.broadcast(_shift_to_next(
         cal.select(F.col("Run_Date").alias("Snapshot_Date")), cal))
     today = today.join(pairs, "Snapshot_Date")  # drops the oldest date
-    out = today.join(prev, ["Snapshot_Date", "Prev_Date", *KEY], "full_outer")
-    out = _delta_columns(out)
-    return out.select("Snapshot_Date", "Prev_Date", *KEY, "Shares_Today",
-                      "Shares_Prev", "Delta_Shares")
+    return today.join(prev, ["Snapshot_Date", "Prev_Date", *KEY], "full_outer")
+
+
+def position_changes_all_days(snap: DataFrame, lots: DataFrame | None = None) -> DataFrame:
+    """position_delta for every consecutive pair of run dates in one job."""
+    return _delta_columns(paired_positions(snap, lots)).select(
+        "Snapshot_Date", "Prev_Date", *KEY, "Shares_Today", "Shares_Prev", "Delta_Shares")
 
 
-def today_prices(enriched_today: DataFrame) -> DataFrame:
-    """Each ticker's price in today's priced snapshot (same in all its lots)."""
-    return enriched_today.groupBy("Holding_Ticker").agg(F.max("Price").alias("Price"))
+def largest_first() -> list[Column]:
+    """The order of reports of valued changes."""
+    return [F.abs("Market_Value_Delta").desc(), F.col("ETF_Ticker"), F.col("Holding_Ticker")]
+
+
+def value_changes(delta: DataFrame, enriched_today: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Value each change at today's price, the same in all of a ticker's lots.
+
+    ``by`` names the date column when several dates are valued at once.
+    """
+    key = [*by, "Holding_Ticker"]
+    prices = enriched_today.groupBy(*key).agg(F.max("Price").alias("Price"))
+    return delta.join(prices, key, "left").withColumn(
+        "Market_Value_Delta", F.col("Delta_Shares") * F.coalesce(F.col("Price"), F.lit(0.0)))
 
 
 def value_delta(delta: DataFrame, enriched_today: DataFrame) -> DataFrame:
-    """Value each change at today's price; largest absolute value first."""
-    out = delta.join(today_prices(enriched_today), "Holding_Ticker", "left")
-    out = out.withColumn("Market_Value_Delta",
-                         F.col("Delta_Shares") * F.coalesce(F.col("Price"), F.lit(0.0)))
-    out = out.select(*KEY, "Shares_Today", "Shares_Prev", "Delta_Shares", "Price",
-                     "Market_Value_Delta")
-    return out.orderBy(F.abs("Market_Value_Delta").desc(), "ETF_Ticker",
-                       "Holding_Ticker")
+    """Changes between two dates with their value; largest absolute value first."""
+    out = value_changes(delta, enriched_today).select(
+        *KEY, "Shares_Today", "Shares_Prev", "Delta_Shares", "Price", "Market_Value_Delta")
+    return out.orderBy(*largest_first())
 
 
 def ticker_prices(bars: DataFrame, run_date, lookback: int = 4) -> DataFrame:

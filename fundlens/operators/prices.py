@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, StringType, StructField,
                                StructType)
 
-from fundlens.functions.expressions import exact_sum
+from fundlens.functions.expressions import exact_sum, is_finite_positive
 from fundlens.operators.snapshot import SNAPSHOT_CTE
 
 BAR_FIELDS = [("T", "Ticker", StringType()), ("c", "Price", DoubleType()),
@@ -76,6 +76,13 @@ def resolve_price_date(run_dates: DataFrame, bars: DataFrame,
     return run_dates.select("Snapshot_Date").distinct().join(mapping, "Snapshot_Date", "left")
 
 
+def run_date_prices(run_dates: DataFrame, bars: DataFrame, lookback: int = 4) -> DataFrame:
+    """Every ticker's positive price on each run date, held by a fund or not."""
+    dates = F.broadcast(resolve_price_date(run_dates, bars, lookback))
+    return (best_bars(bars).filter(is_finite_positive("Price")).join(dates, "Price_Date")
+            .select("Snapshot_Date", F.col("Ticker").alias("Holding_Ticker"), "Price"))
+
+
 def enrich_prices(snap: DataFrame, bars: DataFrame, lookback: int = 4) -> DataFrame:
     """Attach the run's daily bar to every lot and revalue it.
 

@@ -64,6 +64,30 @@ def date_index(df: DataFrame, date_col: str = "Snapshot_Date") -> DataFrame:
         F.count(F.lit(1)).over(whole).cast("int").alias("n_dates"))
 
 
+def load_spans(lots: DataFrame, days: DateList = None) -> DataFrame:
+    """The run dates that each fund's load serves, as a range of date indexes.
+
+    Columns: ETF_Ticker, Source_Date, loaded_at (latest of that date), idx
+    (index of Source_Date) and last_idx (the date before the fund's next load,
+    or the newest date).  ``days`` adds dates to the calendar of run dates.
+    """
+    loads, cal = _loads_and_calendar(lots, days)
+    loads = loads.join(cal, loads.Snapshot_Date == cal.Run_Date)
+    w = Window.partitionBy("ETF_Ticker").orderBy("idx")
+    return loads.select(
+        "ETF_Ticker", F.col("Snapshot_Date").alias("Source_Date"), "loaded_at", "idx",
+        (F.coalesce(F.lead("idx").over(w), F.col("n_dates")) - 1).alias("last_idx"))
+
+
+def _loads_and_calendar(lots: DataFrame, days: DateList) -> tuple[DataFrame, DataFrame]:
+    loads = (lots.groupBy("ETF_Ticker", "Snapshot_Date")
+             .agg(F.max("loaded_at").alias("loaded_at")))
+    dates = loads.select("Snapshot_Date")
+    if days:
+        dates = dates.union(lots.sparkSession.createDataFrame([(d,) for d in days], "Snapshot_Date date"))
+    return loads, F.broadcast(date_index(dates))
+
+
 def fund_sources(lots: DataFrame, dates: DateList = None) -> DataFrame:
     """For every run date D and fund: the load (Source_Date, loaded_at) it uses.
 
@@ -71,21 +95,11 @@ def fund_sources(lots: DataFrame, dates: DateList = None) -> DataFrame:
     (index of D) and src_idx (index of Source_Date).  A given date need not be a
     run date; it gets the newest load on or before it.
     """
-    loads = (lots.groupBy("ETF_Ticker", "Snapshot_Date")
-             .agg(F.max("loaded_at").alias("loaded_at")))
     wanted = as_dates(dates)
-    days = loads.select("Snapshot_Date")
-    if wanted:
-        days = days.union(lots.sparkSession.createDataFrame([(d,) for d in wanted], "Snapshot_Date date"))
-    cal = F.broadcast(date_index(days))
-    loads = loads.join(cal, loads.Snapshot_Date == cal.Run_Date).drop("Run_Date")
-    w = Window.partitionBy("ETF_Ticker").orderBy("idx")
-    loads = loads.withColumn(
-        "next_idx", F.coalesce(F.lead("idx").over(w), F.col("n_dates")))
-    spans = loads.select(
-        "ETF_Ticker", F.col("Snapshot_Date").alias("Source_Date"), "loaded_at",
-        F.col("idx").alias("src_idx"),
-        F.explode(F.sequence(F.col("idx"), F.col("next_idx") - 1)).alias("idx"))
+    spans = load_spans(lots, wanted).select(
+        "ETF_Ticker", "Source_Date", "loaded_at", F.col("idx").alias("src_idx"),
+        F.explode(F.sequence(F.col("idx"), F.col("last_idx"))).alias("idx"))
+    _, cal = _loads_and_calendar(lots, wanted)
     out = spans.join(cal.select(F.col("Run_Date").alias("Snapshot_Date"), "idx"), "idx")
     if wanted is not None:
         out = out.filter(F.col("Snapshot_Date").isin(wanted))

@@ -106,14 +106,14 @@ def clean_provider_files(files: DataFrame, lots_path: str | None = None,
 def as_holding_lots(cleaned: DataFrame, files: DataFrame) -> DataFrame:
     """Cleaned lots in the layout of the holdings table.
 
-    All files of a fund and run date form one load, timed by the last of them,
-    so a second delivery adds to the first and a rerun replaces both.
+    A load is the file that counts for a fund and run date: of those with rows,
+    the one fetched last, then the one with the greatest path and id.
     """
     funds = cleaned.select("file_id", "ETF_Ticker", "Snapshot_Date").distinct()
-    known = files.select("file_id", F.col("path").alias("source_path"), "fetched_at").join(funds, "file_id")
-    loads = known.groupBy("ETF_Ticker", "Snapshot_Date").agg(F.max("fetched_at").alias("loaded_at"))
-    return (cleaned.join(known.select("file_id", "source_path"), "file_id").join(loads, ["ETF_Ticker", "Snapshot_Date"])
-            .drop("file_id"))
+    known = files.select("file_id", F.col("path").alias("source_path"), F.col("fetched_at").alias("loaded_at")).join(funds, "file_id")
+    file = F.struct("loaded_at", "source_path", "file_id")
+    loads = known.groupBy("ETF_Ticker", "Snapshot_Date").agg(F.max(file).alias("file")).select("file.*")
+    return cleaned.join(loads, "file_id").drop("file_id")
 
 
 def as_fund_reports(freshness: DataFrame, files: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ def _ledger_append(spark: SparkSession, path: str, dates, batch_no: int) -> None
 
 # -------------------------------------------------------- change reports
 
-def _stored(report: DataFrame) -> DataFrame:
+def stored_rows(report: DataFrame) -> DataFrame:
     """The rows computed once, in the shared checkpoint folder, for every output that needs them."""
     checkpoint_root(_spark(report))
     return report.checkpoint()
@@ -152,7 +152,7 @@ def position_change_report(lots: DataFrame, responses: DataFrame, report_folder:
     today, prev = snapshot.snapshots_of(lots, d, p)
     delta = changes.position_delta(today, prev)
     priced = prices.enrich_prices(today, prices.load_prices(responses))
-    report = _stored(changes.value_delta(delta, priced))
+    report = stored_rows(changes.value_delta(delta, priced))
     export_csv(report, report_folder, "holdings_delta_report.csv")
     return report
 
@@ -162,7 +162,7 @@ def price_volume_report(lots: DataFrame, report_folder: str,
     """Signals between the last two run dates plus the per-security rollup."""
     d, p = snapshot.require_two_dates(lots, given=dates)
     today, prev = snapshot.snapshots_of(lots, d, p)
-    sig = _stored(changes.price_volume_signals(prev, today))
+    sig = stored_rows(changes.price_volume_signals(prev, today))
     flows = changes.security_flows(sig)
     stamp = d.strftime("%Y%m%d")
     export_csv(sig, report_folder, f"price_volume_signals_{stamp}.csv")
@@ -173,7 +173,7 @@ def price_volume_report(lots: DataFrame, report_folder: str,
 def market_change_report(history: DataFrame, report_folder: str) -> dict[str, DataFrame]:
     """Market-wide change between the last two history dates, top five."""
     t0, t1 = snapshot.require_two_dates(history, "Record_Date")
-    rep = _stored(market.market_change(history, t0, t1))
+    rep = stored_rows(market.market_change(history, t0, t1))
     top = market.top_net_buys(rep)
     name = f"market_change_{t1.strftime('%Y%m%d')}_{t0.strftime('%Y%m%d')}.csv"
     export_csv(rep, report_folder, name)
@@ -186,7 +186,7 @@ def holdings_reports(lots: DataFrame, responses: DataFrame, report_folder: str,
     """Top holdings, watch-list lookup and theme exposure for one run date."""
     if run_date is None:
         run_date = lots.agg(F.max("Snapshot_Date")).first()[0]
-    priced = _stored(prices.enrich_prices(snapshot.snapshot(lots, [run_date]),
+    priced = stored_rows(prices.enrich_prices(snapshot.snapshot(lots, [run_date]),
                                           prices.load_prices(responses)))
     top = reports.top_holdings(priced)
     look = reports.reverse_lookup(priced)

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.operators import (changes, clean, crawl, market, prices, quality,
-                                reports, snapshot)
-from fundlens.plans import cleaning, jobs
+from fundlens.operators import (audits, changes, clean, crawl, market, prices, quality,
+                                reports, snapshot, tracking)
+from fundlens.plans import cleaning, jobs, loads
 from fundlens.session import scratch_path
 from fundlens.sources import raw_files
 from fundlens.sources.sinks import export_csv, read_lines, write_snapshot
@@ -357,6 +357,68 @@ def security_flows_all_days(spark, root):
     return changes.security_flows(changes.signals_all_days(_snap(spark, root), _lots(spark, root)), by_date=True)
 
 
+# ---------------------------------------------------- holdings over time
+
+def holding_periods(spark, root):
+    """When each fund entered and left each security."""
+    return tracking.holding_periods(_lots(spark, root))
+
+
+def active_trades(spark, root):
+    """Position changes split into investors' money and the fund's own trades."""
+    return tracking.active_trades(_snap(spark, root), _lots(spark, root))
+
+
+def accumulation_streaks(spark, root):
+    """Securities that the funds together kept buying or selling, with the price move."""
+    return tracking.accumulation_streaks(_snap(spark, root), _lots(spark, root), _bars(spark, root))
+
+
+def fund_overlap(spark, root):
+    """How much any two funds hold the same securities on the newest run date."""
+    return tracking.fund_overlap(_snap(spark, root, [_newest(spark, root)]))
+
+
+def signal_backtest(spark, root):
+    """Average return 1, 5 and 20 run dates after each price/volume signal."""
+    snap = _snap(spark, root)
+    lots = _lots(spark, root)
+    return audits.signal_backtest(changes.signals_all_days(snap, lots), snap, lots, _bars(spark, root))
+
+
+# ------------------------------------------------------------------ audits
+
+def audit_loads(spark, root):
+    """Every stored load against its report and the fund's previous load."""
+    return audits.audit_loads(_lots(spark, root), _t(spark, root, "fund_reports"))
+
+
+def price_cross_check(spark, root):
+    """Market prices against those that the funds' own values imply."""
+    return audits.price_cross_check(_priced(spark, root))
+
+
+def security_master(spark, root):
+    """One row and one agreed name per security."""
+    return audits.security_master(_lots(spark, root))
+
+
+# ------------------------------------------------------------- daily load
+
+def load_new_files(spark, root):
+    """Add the delivered files to the stored tables and build their run dates' snapshots."""
+    return loads.load_new_files(_t(spark, root, "fund_files"), _lots(spark, root), _t(spark, root, "fund_reports"),
+                                scratch_path(spark, "load"))
+
+
+def report_new_days(spark, root):
+    """What each fund changed on every newly delivered run date; the history follows."""
+    out = scratch_path(spark, "new-days")
+    loaded = loads.add_deliveries(_t(spark, root, "fund_files"), _lots(spark, root), _t(spark, root, "fund_reports"), f"{out}/store")
+    jobs.import_history(_history(spark, root), f"{out}/history")
+    return loads.report_new_days(loaded.lots, _t(spark, root, "price_responses"), loaded.dates, f"{out}/history", f"{out}/reports")
+
+
 # ------------------------------------------------------------------ market
 
 def _backfilled_last_two(spark, root):
