@@ -33,7 +33,7 @@ class Loaded:
     dates: list[dt.date]
 
 
-def _with_added(stored: DataFrame, store: str, name: str) -> DataFrame:
+def with_added(stored: DataFrame, store: str, name: str) -> DataFrame:
     """A stored table with the rows that committed attempts added to it."""
     spark = stored.sparkSession
     done = [r[0] for r in _read_or_empty(spark, f"{store}/commits", "attempt string").collect()]
@@ -58,7 +58,7 @@ def add_deliveries(files: DataFrame, lots: DataFrame, reports: DataFrame, store:
     dates = sorted(r[0] for r in loads.select("Snapshot_Date").distinct().collect())
     report_dates = [r[0] for r in fresh.select("Report_Date").distinct().collect()]
 
-    all_lots, all_reports = _with_added(lots, store, "lots"), _with_added(reports, store, "reports")
+    all_lots, all_reports = with_added(lots, store, "lots"), with_added(reports, store, "reports")
     known = all_lots.filter(F.col("Snapshot_Date").isin(dates)).select(LOAD_KEY).distinct()
     missing = loads.join(known, LOAD_KEY, "left_anti")
     unseen = fresh.exceptAll(all_reports.filter(F.col("Report_Date").isin(report_dates))).checkpoint()
@@ -68,7 +68,7 @@ def add_deliveries(files: DataFrame, lots: DataFrame, reports: DataFrame, store:
          .write.partitionBy("Snapshot_Date").parquet(f"{store}/lots/{attempt}"))
         unseen.write.parquet(f"{store}/reports/{attempt}")
         spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(f"{store}/commits")
-        all_lots, all_reports = _with_added(lots, store, "lots"), _with_added(reports, store, "reports")
+        all_lots, all_reports = with_added(lots, store, "lots"), with_added(reports, store, "reports")
     return Loaded(all_lots, all_reports, dates)
 
 
