@@ -105,35 +105,41 @@ def backfill_security_history(lots: DataFrame, responses: DataFrame, history_pat
 
     Dates are applied in batches (all remaining at once by default).  After
     each committed batch its dates are appended to a ledger under
-    ``state_path``; a restart skips ledger dates.  The upsert is by key, so
-    re-applying a date whose ledger entry was lost gives the same table.
+    ``state_path`` with a fingerprint of the loads that serve them; a restart
+    skips dates whose loads are unchanged, so a late or repeated load is still
+    applied.  The upsert is by key, so re-applying a date whose ledger entry
+    was lost gives the same table.
     """
     spark = _spark(lots)
-    done = _ledger_dates(spark, f"{state_path}/ledger")
-    all_dates = sorted(r[0] for r in lots.select("Snapshot_Date").distinct().collect())
-    todo = [d for d in all_dates if d not in done]
+    done = _ledger_entries(spark, f"{state_path}/ledger")
+    load = F.xxhash64("ETF_Ticker", "Source_Date", "loaded_at")
+    served = snapshot.fund_sources(lots).groupBy("Snapshot_Date").agg(F.bit_xor(load).alias("loads"))
+    todo = sorted(entry for entry in map(tuple, served.collect()) if entry not in done)
     size = batch_dates or max(len(todo), 1)
     for i in range(0, len(todo), size):
         batch = todo[i:i + size]
-        rows = history_rollup(lots, responses, batch)
+        dates = [d for d, _ in batch]
+        rows = history_rollup(lots, responses, dates)
         upsert_stored_history(spark, history_path, rows, f"{state_path}/stage-{i}",
-                              touched=batch)
+                              touched=dates)
         _ledger_append(spark, f"{state_path}/ledger", batch, i)
     return spark.read.parquet(history_path).select(HISTORY_COLUMNS)
 
 
-def _ledger_dates(spark: SparkSession, path: str) -> set:
+LEDGER_SCHEMA = "Record_Date date, loads long, batch int"
+
+
+def _ledger_entries(spark: SparkSession, path: str) -> set:
     try:
-        return {r[0] for r in spark.read.parquet(path).select("Record_Date").collect()}
+        return {(r[0], r[1]) for r in spark.read.schema(LEDGER_SCHEMA).parquet(path).collect()}
     except Exception as exc:  # the ledger does not exist before the first batch
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return set()
         raise
 
 
-def _ledger_append(spark: SparkSession, path: str, dates, batch_no: int) -> None:
-    df = spark.createDataFrame([(d, batch_no) for d in dates],
-                               "Record_Date date, batch int")
+def _ledger_append(spark: SparkSession, path: str, entries, batch_no: int) -> None:
+    df = spark.createDataFrame([(*entry, batch_no) for entry in entries], LEDGER_SCHEMA)
     df.write.mode("append").parquet(path)
 
 

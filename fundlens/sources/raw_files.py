@@ -168,8 +168,8 @@ def read_first_sheet(data: bytes) -> list[tuple[int, list[str | None]]]:
 
 
 def _workbook_batches(batches):
+    """The rows of one workbook at a time, so memory does not grow with their number."""
     for pdf in batches:
-        out = []
         for fid, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
             try:
                 rows = read_first_sheet(bytes(content))
@@ -177,10 +177,9 @@ def _workbook_batches(batches):
                 # Not a readable workbook: it yields no rows and is reported
                 # as read_failed by the freshness report.
                 continue
-            for r, cells in rows:
-                text = " ".join(c for c in cells if c is not None)
-                out.append((int(fid), path, int(r), cells, text))
-        yield pd.DataFrame(out, columns=["file_id", "path", "line_no", "cells", "text"])
+            out = [(int(fid), path, int(r), cells, " ".join(c for c in cells if c is not None))
+                   for r, cells in rows]
+            yield pd.DataFrame(out, columns=["file_id", "path", "line_no", "cells", "text"])
 
 
 def scan_workbooks(files: DataFrame) -> DataFrame:

@@ -104,6 +104,11 @@ def test_backfill_resume_and_rerun_leave_same_history(spark, tmp_path):
     assert sorted(again.collect()) == sorted(want.collect())
     assert first.filter(F.col("Holding_Ticker") == "OLD").count() == 1
 
+    late = lots.filter("source_path = 'p1'").withColumn("Shares", F.lit(8.0)).withColumn("loaded_at", F.lit(T(2026, 5, 9)))
+    after = jobs.backfill_security_history(lots.union(late), resp, hist, state)
+    totals = {(r.Record_Date, r.Holding_Ticker): r.Total_Market_Shares for r in after.collect()}
+    assert (totals[d1, "AAA"], totals[d2, "BBB"]) == (8.0, 2.0)
+
 
 def test_dated_write_replaces_only_its_dates(spark, tmp_path):
     from fundlens.sources.sinks import write_snapshot
