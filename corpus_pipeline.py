@@ -39,15 +39,18 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_root: st
     """One row of each class of near duplicates: 80 per cent of five-word shingles in common.
 
     The smallest doc_id stays; a row without one stays if no row of its class has any.
-    Rows are told apart by all their columns, so texts may share a doc_id or lack it.
+    Rows are told apart by all their columns, so texts may share a doc_id or lack it,
+    and of equal rows one stays.
     """
     columns = [F.col(c) for c in docs.columns]
     keyed = docs.withColumn("row", F.xxhash64(*columns, *(c.isNull() for c in columns)))
     classes = near_duplicate_classes(keyed.select(F.col("row").alias("doc_id"), "text"), size=5, percent=80)
-    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
-    first = (classes.select(F.col("doc_id").alias("row"), "component_id").distinct().join(keyed.select("row", "doc_id").distinct(), "row")
-             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row"))
-    return keyed.join(first, "row", "left_semi").select(docs.columns)
+    copies = classes.groupBy(F.col("doc_id").alias("row"), "component_id").agg(F.count("*").alias("copies"))
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "copies")
+    first = (copies.join(keyed.select("row", "doc_id").distinct(), "row").groupBy("component_id")
+             .agg(F.min(order).alias("first")).select("first.row", "first.copies").checkpoint())
+    single = keyed.join(first.filter("copies = 1"), "row", "left_semi").select(docs.columns)
+    return single.union(keyed.join(first.filter("copies > 1"), "row", "left_semi").select(docs.columns).distinct())
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:

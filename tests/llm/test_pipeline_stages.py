@@ -20,6 +20,13 @@ def test_rows_without_an_id_stay_unless_they_copy_another(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in found) == sorted((i or 0, t or "") for i, t in rows if (i, t) not in (rows[2], rows[4]))
 
 
+def test_one_row_of_each_class_stays_when_rows_repeat_an_id(spark):
+    rows = [(1, numbered("a"), "web")] * 3 + [(2, numbered("a"), "web"), (1, numbered("b"), "web"), (3, numbered("c"), "web"), (3, numbered("c"), "book")]
+    docs = spark.createDataFrame([(i, t, "en", source, len(t)) for i, t, source in rows], COLUMNS)
+    found = corpus.keep_one_of_each_class(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, numbered("a")), (1, numbered("b")), (3, numbered("c"))]
+
+
 @pytest.mark.parametrize("stage", [name for name, _ in corpus.STAGES])
 def test_stages_keep_as_many_rows_without_ids(spark, root, stage):
     docs = spark.read.parquet(f"{root}/documents.parquet").filter("doc_id % 8 = 1").dropDuplicates(["text"]).localCheckpoint()
