@@ -7,10 +7,10 @@ carries.  Reports are single ordered CSV files under a fixed name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlens.session import ensure_partition_overwrite, scratch_path
+from fundlens.session import checkpoint_root, ensure_partition_overwrite, scratch_path
 
 
 def write_dated(df: DataFrame, path: str, date_col: str) -> None:
@@ -75,8 +75,18 @@ def export_csv(df: DataFrame, folder: str, file_name: str) -> str:
 
 
 def read_lines(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
-    """Lines of a text file with 0-based line numbers, in file order."""
+    """Lines of a text file with 0-based line numbers, in file order.
+
+    The file is read in splits, whose line counts give the number of each one's
+    first line.  The lines are stored once in the checkpoint folder, so that
+    counting and numbering see the same splits.
+    """
+    checkpoint_root(spark)
     name = file_name or path.rstrip("/").split("/")[-1]
-    text = F.regexp_replace("value", "\n\\z", "")
-    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split(text, "\n", -1)).alias("line_no", "text"))
-    return lines.select(F.lit(name).alias("file_name"), F.col("line_no").cast("long").alias("line_no"), "text")
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"), F.col("value").alias("text"))
+             .checkpoint())
+    splits = lines.groupBy("split").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    before = F.coalesce(F.sum("lines").over(Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = lines.join(F.broadcast(splits.select("split", (before - F.col("first")).alias("shift"))), "split")
+    return numbered.select(F.lit(name).alias("file_name"), (F.col("place") + F.col("shift")).alias("line_no"), "text")

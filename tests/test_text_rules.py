@@ -119,3 +119,17 @@ def test_large_date_is_written_by_several_tasks(spark, tmp_path):
         spark.conf.set(size, before)
     assert len(list(tmp_path.glob("day=2026-05-04/*.parquet"))) > 1
     assert spark.read.parquet(str(tmp_path)).count() == 200_000
+
+
+def test_lines_are_numbered_over_all_splits(spark, tmp_path):
+    want = [f"{i},{'x' * (i % 37)}" if i % 11 else "" for i in range(2000)]
+    (tmp_path / "report.csv").write_text("\n".join(want) + "\n")
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = read_lines(spark, str(tmp_path / "report.csv")).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
+    assert [r.text for r in sorted(found, key=lambda r: r.line_no)] == want
+    assert sorted(r.line_no for r in found) == list(range(2000))
+    assert len({r.task for r in found}) > 1
