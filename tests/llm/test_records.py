@@ -1,12 +1,15 @@
 """Chat formatting and WARC derivatives, read back."""
 
+import gzip
 import hashlib
+import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fundlens.llm.chat_format import END, format_conversations, loss_text, parse_turns
-from fundlens.llm.warc_derivatives import build_derivatives, digest, page_text, record_bytes
+from fundlens.llm.warc_derivatives import build_derivatives, derive, digest, page_text, record_bytes
 
 # Made-up turns whose texts and roles imitate the template's own control strings.
 TURNS = [
@@ -62,3 +65,36 @@ def test_derivatives_refer_to_their_source(spark):
 def test_page_text(page, want):
     assert page_text(page) == want
     assert digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ" and hashlib.sha1(b"").hexdigest().startswith("da39a3ee")
+
+
+def test_derivatives_carry_the_headers_of_their_source():
+    source = {"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>", "WARC-IP-Address": "192.0.2.1", "WARC-Block-Digest": "sha1:B", "WARC-Payload-Digest": "sha1:P"}
+    head = b"HTTP/1.1 200 OK\r\nServer: s\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n\r\n"
+    for _, kind, headers, body in derive(source, head + b"<p>x"):
+        assert headers["WARC-Type"] == kind and headers["WARC-Block-Digest"] == digest(body)
+        assert headers.items() >= {"WARC-IP-Address": "192.0.2.1", "WARC-Payload-Digest": "sha1:P", "WARC-Source-Block-Digest": "sha1:B", "WARC-Source-Type": "response",
+                                   "HTTP-Status-Line": "HTTP/1.1 200 OK", "HTTP-Server": "s", "HTTP-Set-Cookie": "a=1", "HTTP-Set-Cookie-2": "b=2"}.items()
+
+
+def chunked(data):
+    return b"".join(b"%x\r\n%s\r\n" % (len(data[i:i + 7]), data[i:i + 7]) for i in range(0, len(data), 7)) + b"0\r\n\r\n"
+
+
+PLAIN = "<p>café</p>".encode()
+
+
+@pytest.mark.parametrize("fields, payload", [
+    ("Content-Encoding: gzip", gzip.compress(PLAIN[:5]) + gzip.compress(PLAIN[5:])), ("Content-Encoding: deflate", zlib.compress(PLAIN)),
+    ("Content-Encoding: deflate", zlib.compress(PLAIN, wbits=-15)), ("Transfer-Encoding: chunked", chunked(PLAIN)),
+    ("transfer-encoding: chunked\r\ncontent-encoding: GZIP", chunked(gzip.compress(PLAIN))), ("Content-Encoding: gzip", PLAIN),
+    ("Content-Encoding: br", pa.compress(PLAIN, "brotli", asbytes=True)), ("Content-Encoding: zstd", pa.compress(PLAIN, "zstd", asbytes=True)),
+    ("Transfer-Encoding: chunked", PLAIN), ("Content-Encoding: gzip", gzip.compress(PLAIN)[:-6])])
+def test_encoded_pages_are_read(fields, payload):
+    *_, (_, _, _, text) = derive({}, f"HTTP/1.1 200 OK\r\n{fields}\r\n\r\n".encode() + payload)
+    assert text.decode() == "café"
+
+
+def test_a_late_charset_is_found():
+    page = "<script>" + "x" * 5000 + "</script><meta charset='iso-8859-1'><p>café"
+    *_, (_, _, _, text) = derive({}, b"HTTP/1.1 200 OK\r\n\r\n" + page.encode("latin-1"))
+    assert text.decode() == "café"
