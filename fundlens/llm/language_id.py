@@ -6,8 +6,9 @@ forward and the backward state label every position, and a document's score for
 a language is the mean of its positions' probabilities.
 
 Training runs in numpy by backpropagation through time on a bounded sample of
-labelled texts.  The sample is chosen by a hash of the text, each distinct text
-once, and holds a passage from a place that the hash also picks.
+labelled texts.  Every language has a share in it, however rare it is.  The
+sample is chosen by a hash of the text, each distinct text once, and holds a
+passage from a place that the hash also picks.
 
 Defined cases: a null text, or one without a letter, is ``und`` with score 0;
 so is every text when there was nothing to learn from.
@@ -28,6 +29,7 @@ from fundlens.llm.texts import other_columns, slices, utf8
 
 SEGMENT = 64
 UNDETERMINED = "und"
+LEAST_TEXTS = 30
 _BATCH = 2048
 
 
@@ -171,14 +173,32 @@ def predict(net: ByteNetwork, data: np.ndarray, offsets: np.ndarray) -> np.ndarr
     return sums / np.maximum(1, np.diff(offsets))[:, None]
 
 
+def language_shares(texts: dict[str, int], sample: int) -> dict[str, int]:
+    """How many texts of each language to train on: as equal as their numbers allow, and ``LEAST_TEXTS`` or all in any case."""
+    shares, left = {}, sample
+    for i, (lang, n) in enumerate(sorted(texts.items(), key=lambda t: (t[1], t[0]))):
+        shares[lang] = min(n, max(LEAST_TEXTS, left // (len(texts) - i)))
+        left = max(0, left - shares[lang])
+    return shares
+
+
 def fit_language_model(labelled: DataFrame, sample: int = 3000, passage: int = 320) -> ByteNetwork | None:
-    """Train on at most ``sample`` distinct texts (columns ``text`` and ``lang``), a passage of each."""
+    """Train on about ``sample`` distinct texts (columns ``text`` and ``lang``), a passage of each.
+
+    Each language gives its texts with the lowest hashes, up to a bound set from its number of texts.
+    """
     name = F.xxhash64("text")
     place = 1 + F.pmod(name, F.greatest(F.lit(1), F.length("text") - passage))
-    rows = (labelled.filter(r"lang is not null and text rlike '\\p{L}'")
-            .select(name.alias("name"), "lang", F.substring(F.col("text"), place.cast("int"), F.lit(passage)).alias("passage"))
-            .groupBy("name", "lang").agg(F.min("passage").alias("passage")).orderBy("name", "lang").limit(sample).collect())
-    return train([r.passage for r in rows], [r.lang for r in rows]) if rows else None
+    lettered = labelled.filter(r"lang is not null and text rlike '\\p{L}'")
+    texts = {r.lang: max(1, r.n) for r in lettered.groupBy("lang").agg(F.approx_count_distinct(name).alias("n")).collect()}
+    if not texts:
+        return None
+    bounds = [(lang, min(2**63 - 1, (2**64 * share // texts[lang]) - 2**63)) for lang, share in language_shares(texts, sample).items()]
+    chosen = F.broadcast(labelled.sparkSession.createDataFrame(bounds, "lang string, bound long"))
+    rows = (lettered.select(name.alias("name"), "lang", F.substring(F.col("text"), place.cast("int"), F.lit(passage)).alias("passage"))
+            .join(chosen, "lang").filter("name <= bound").groupBy("name", "lang").agg(F.min("passage").alias("passage")).collect())
+    rows.sort(key=lambda r: (r.name, r.lang))
+    return train([r.passage for r in rows], [r.lang for r in rows])
 
 
 def identify_languages(docs: DataFrame, net: ByteNetwork | None, keep_text: bool = False) -> DataFrame:

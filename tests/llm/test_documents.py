@@ -134,3 +134,20 @@ def test_languages_of_held_out_documents(spark, root):
     assert all(0 <= r.score <= 1 for r in found)
     assert language_id.fit_language_model(odd) is None
     assert {r.lang_pred for r in language_id.identify_languages(docs.limit(3), None).collect()} == {"und"}
+
+
+def test_a_rare_language_is_learned(spark, root):
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
+    letters = np.array(list("αβγδεζηθικλμνξοπρστυφχψω"))
+    rng = np.random.default_rng(5)
+    rare = [(10**6 + i, " ".join("".join(rng.choice(letters, 6)) for _ in range(60)), "el") for i in range(60)]  # made-up words
+    named = spark.createDataFrame(rare, docs.schema)
+    net = language_id.fit_language_model(docs.union(named.filter("doc_id % 20 = 0")), sample=40)
+    found = language_id.identify_languages(named.filter("doc_id % 20 <> 0"), net).collect()
+    assert sum(r.lang_pred == "el" for r in found) == len(found) == 57
+
+
+def test_every_language_has_a_share():
+    shares = language_id.language_shares({"a": 10**9, "b": 10**6, "c": 1000, "d": 5}, 3000)
+    assert shares == {"a": 999, "b": 998, "c": 998, "d": 5}
+    assert min(language_id.language_shares({str(i): 10**6 for i in range(500)}, 3000).values()) == language_id.LEAST_TEXTS
