@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import embedding_dedup, jaccard_join, language_id, repetition_rules, substring_dedup, suffix_dedup, tree_bpe
+from fundlens.llm import (embedding_dedup, embedding_whitening, importance_resampling, jaccard_join, language_id, personal_data,
+                          repetition_rules, substring_dedup, suffix_dedup, tree_bpe)
 from fundlens.llm.pattern_packing import assign_sequences
 from fundlens.llm.token_pieces import tokenize_pieces
 
@@ -76,3 +77,23 @@ def document_languages(spark: SparkSession, tables_root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     net = language_id.fit_language_model(docs.filter(~held_out).select("text", "lang"))
     return language_id.identify_languages(docs.select("doc_id", "text"), net).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Weight and score of each document, and its rank if it is among the tenth drawn for resembling ``benchmark``."""
+    return importance_resampling.resample_towards(read(spark, tables_root, "documents"), read(spark, tables_root, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Personal data in each document: how many strings have its form, their digest, and all spans found."""
+    found = personal_data.find_personal_data(read(spark, tables_root, "documents"))
+    of_kind = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(of_kind(i).alias(f"n_{name}") for i, name in enumerate(personal_data.FORMS)),
+                        F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.span_list(F.array_sort(F.concat("base", "added"))).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The 32 strongest components of each embedding; a deviation beyond 64 bits is null here."""
+    found = embedding_whitening.whiten_vectors(read(spark, tables_root, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

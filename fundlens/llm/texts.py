@@ -52,11 +52,14 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = S
             at = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of each word, and the number of words before each text (and after the last)."""
+def words(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each word, and the number of words before each text (and after the last).
+
+    ``gap`` marks the byte values that lie between words.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~gap[data]
     joined = inside[1:] & inside[:-1]
     cuts = offsets[(offsets > 0) & (offsets < len(data))]
     joined[cuts - 1] = False
