@@ -122,7 +122,7 @@ def _places_of_contexts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     words = F.split("text", r"\s+")
     pairs = texts.select(F.explode(F.arrays_zip(F.concat(F.array(F.lit(None).cast("string")), words).alias("previous"), words.alias("word"))).alias("w"))
     one, two = F.lower("w.word"), F.lower("w.previous")
-    seen = pairs.select(F.explode(F.array(F.xxhash64(one), F.xxhash64(two, one))).alias("context"))
+    seen = pairs.select(F.explode(F.array(F.xxhash64(one), F.when(two.isNotNull(), F.xxhash64(two, one)))).alias("context"))
     remainders = wanted.select(F.pmod("context", F.lit(_BUCKETS)).alias("remainder")).distinct()
     near = seen.join(F.broadcast(remainders), F.pmod("context", F.lit(_BUCKETS)) == F.col("remainder"), "left_semi")
     return near.groupBy("context").agg(F.count("*").alias("places")).join(wanted, "context", "left_semi")
