@@ -7,7 +7,7 @@ inside whole-stage code generation on the executors.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, even if a lambda in ``body`` uses it for every element."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space (tabs, no-break spaces)."""
     return F.regexp_replace(col_(c), _STRIP, "")

@@ -16,6 +16,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions.dates import first_date
 from fundlens.functions.expressions import count_char, lenient_number, strip_ws
 from fundlens.sources.raw_files import kept_files
 
@@ -52,15 +53,7 @@ JUNK_TICKER_WORDS = ["Total", "Cash", "--", "NaN", "As of", "AsOf", "Date", "#"]
 
 DELIMITERS = [",", ";", "\t", "|"]
 
-# First date-like match of a qualifying line.
-_YEAR_DIGITS = r"\d{2,4}"
-DATE_SHAPES = {
-    "06-May-2026": r"\d\d?-[A-Za-z]{3}-" + _YEAR_DIGITS,
-    "May 6, 2026": r"[A-Za-z]{3,9}\s+\d\d?,?\s+" + _YEAR_DIGITS,
-    "2026-05-06": r"\d{4}-\d\d-\d\d",
-    "5/6/2026": r"\d\d?/\d\d?/" + _YEAR_DIGITS,
-}
-DATE_PATTERN = f"({'|'.join(DATE_SHAPES.values())})"
+# Words that mark a line with an as-of date, and one that rules it out.
 DATE_LINE_WORDS = ["as of", "asof", "date", "holdings"]
 DATE_LINE_VETO = "maturity"
 
@@ -334,30 +327,6 @@ CLEAN_COLUMNS = ["file_id", "line_no", "Holding_Ticker", "Holding_Name", "Shares
 
 # ---------------------------------------------------------------- as-of date
 
-def _parse_date_text(m: Column) -> Column:
-    t = F.regexp_replace(F.regexp_replace(m, ",", " "), r"\s+", " ")
-    t = strip_ws(t)
-    dash = t.rlike(r"^\d{1,2}-[A-Za-z]{3}-\d+$")
-    word = t.rlike(r"^[A-Za-z]{3,9} \d{1,2} \d+$")
-    iso = t.rlike(r"^\d{4}-\d{2}-\d{2}$")
-    slash = t.rlike(r"^\d{1,2}/\d{1,2}/\d+$")
-    y4 = t.rlike(r"\D\d{4}$")
-    y2 = t.rlike(r"\D\d{2}$")
-
-    def yfmt(base: str) -> Column:
-        return (F.when(y4, F.try_to_date(t, base + "yyyy"))
-                .when(y2, F.try_to_date(t, base + "yy")))
-
-    first = F.split(t, "/").getItem(0)
-    month_first = first.try_cast("int") <= 12
-    dashed = yfmt("d-MMM-")
-    worded = F.coalesce(yfmt("MMM d "), yfmt("MMMM d "))
-    slashed = F.when(month_first, yfmt("M/d/")).otherwise(yfmt("d/M/"))
-    return (F.when(dash, dashed).when(word, worded)
-            .when(iso, F.try_to_date(t, "yyyy-MM-dd"))
-            .when(slash, slashed))
-
-
 def extract_as_of_date(lines: DataFrame, sheet_rows: DataFrame | None,
                        files: DataFrame) -> DataFrame:
     """Per kept file: the first valid date on a qualifying line, and its line."""
@@ -370,9 +339,7 @@ def extract_as_of_date(lines: DataFrame, sheet_rows: DataFrame | None,
     for w in DATE_LINE_WORDS:
         qual = qual | low.contains(w)
     qual = qual & ~low.contains(DATE_LINE_VETO)
-    cand = cand.filter(qual)
-    cand = cand.withColumn("m", F.regexp_extract("text", DATE_PATTERN, 1))
-    cand = cand.filter(F.col("m") != "").withColumn("d", _parse_date_text(F.col("m")))
+    cand = cand.filter(qual).withColumn("d", first_date(F.col("text")))
     found = (cand.filter(F.col("d").isNotNull()).groupBy("file_id")
              .agg(F.min_by(F.struct("d", "line_no"), "line_no").alias("f")))
     base = kept_files(files).select("file_id", "path")
