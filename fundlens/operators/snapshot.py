@@ -106,6 +106,26 @@ def fund_sources(lots: DataFrame, dates: DateList = None) -> DataFrame:
     return out
 
 
+def fund_sources_that_evening(lots: DataFrame) -> DataFrame:
+    """For every run date D and fund: the load it used at the end (UTC) of D.
+
+    The same as ``fund_sources`` but for loads that arrived later, which are left
+    out.  Needs and returns only the columns that name a load, so ``lots`` may be
+    a table of loads.
+    """
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    loads = (lots.groupBy("ETF_Ticker", F.greatest("Snapshot_Date", arrived).alias("known"))
+             .agg(F.max(F.struct("Snapshot_Date", "loaded_at")).alias("load")))
+    w = Window.partitionBy("ETF_Ticker").orderBy("known")
+    days = lots.select("Snapshot_Date").distinct()
+    newest = F.lit(days.agg(F.max("Snapshot_Date")).first()[0]).cast("date")
+    spans = loads.filter(F.col("known") <= newest).select(
+        "ETF_Ticker", "known", F.max("load").over(w).alias("load"), F.lead("known").over(w).alias("next"))
+    day = F.explode(F.sequence("known", F.coalesce(F.date_sub("next", 1), newest)))
+    return (spans.select(day.alias("Snapshot_Date"), "ETF_Ticker", F.col("load.Snapshot_Date").alias("Source_Date"), "load.loaded_at")
+            .join(F.broadcast(days), "Snapshot_Date", "left_semi"))
+
+
 def stack_batches(*batches: DataFrame) -> DataFrame:
     """Union cleaned batches by column name, filling missing columns with NULL.
 
@@ -130,9 +150,12 @@ def dedupe_lots(lots: DataFrame) -> DataFrame:
     return lots.distinct()
 
 
-def merge_holdings(lots: DataFrame, dates: DateList = None) -> DataFrame:
+def merge_holdings(lots: DataFrame, dates: DateList = None, sources: DataFrame | None = None) -> DataFrame:
     """Per run date, every fund's latest good load, values unchanged.
 
+    ``sources`` names the load that each fund uses on each run date, where the
+    caller knows it; otherwise the loads are found from the lots.
+
     Columns: Snapshot_Date, Source_Date and the lot columns.  Only the loads
     that serve some requested run date are read: for given dates their
     source dates (one value per day) become a literal filter that prunes
@@ -140,7 +163,7 @@ def merge_holdings(lots: DataFrame, dates: DateList = None) -> DataFrame:
     loads before the de-duplication shuffle.
     """
     wanted = as_dates(dates)
-    src = fund_sources(lots, wanted).select(
+    src = (fund_sources(lots, wanted) if sources is None else sources).select(
         "Snapshot_Date", "ETF_Ticker", "Source_Date", "loaded_at")
     keys = src.select("ETF_Ticker", "Source_Date", "loaded_at").distinct()
     body = lots.select(["Snapshot_Date"] + LOT_COLUMNS).withColumnRenamed(
@@ -167,9 +190,9 @@ def normalize_positions(lots: DataFrame) -> DataFrame:
             .filter(is_finite_positive("Shares")))
 
 
-def snapshot(lots: DataFrame, dates: DateList = None) -> DataFrame:
+def snapshot(lots: DataFrame, dates: DateList = None, sources: DataFrame | None = None) -> DataFrame:
     """snapshot(D) for every run date (or the given ones), positions cleaned."""
-    return normalize_positions(merge_holdings(lots, dates))
+    return normalize_positions(merge_holdings(lots, dates, sources))
 
 
 def report_as_of(reports: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fundlens.operators import changes, crawl, market, prices, quality, reports, snapshot
 from fundlens.operators.market import HISTORY_COLUMNS
 from fundlens.session import checkpoint_root
-from fundlens.sources.sinks import export_csv, write_dated, write_snapshot
+from fundlens.sources.sinks import export_csv, replace_dates, write_dated, write_snapshot
 
 SNAPSHOT_TABLE = "snapshots"
 
@@ -58,11 +58,12 @@ def enrich_snapshot_prices(lots: DataFrame, responses: DataFrame, out: str,
 
 # ---------------------------------------------------------------- history
 
-def history_rollup(lots: DataFrame, responses: DataFrame, dates=None) -> DataFrame:
+def history_rollup(lots: DataFrame, responses: DataFrame, dates=None,
+                   sources: DataFrame | None = None) -> DataFrame:
     """daily_security_totals for the given run dates (all when None)."""
     bars = prices.load_prices(responses)
     return prices.daily_security_totals(
-        prices.enrich_prices(snapshot.snapshot(lots, dates), bars))
+        prices.enrich_prices(snapshot.snapshot(lots, dates, sources), bars))
 
 
 def import_history(history: DataFrame, path: str) -> None:
@@ -71,21 +72,24 @@ def import_history(history: DataFrame, path: str) -> None:
 
 
 def upsert_stored_history(spark: SparkSession, path: str, rows: DataFrame,
-                          stage: str, touched=None) -> DataFrame:
+                          stage: str, touched=None, base: DataFrame | None = None) -> DataFrame:
     """Upsert rows into the stored history, rewriting only touched dates.
 
     ``touched`` lists the dates the rows may carry (found from ``rows`` when
     not given).  The merged rows of those dates are staged to ``stage``
     first, so the partition overwrite never reads the files it replaces.
+
+    Rows are merged with the stored ones.  With ``base``, the history as it was
+    before any of these jobs ran, they are merged with that instead: totals that
+    an earlier run wrote and the new rows lack then go.
     """
     if touched is None:
         touched = [r[0] for r in rows.select("Record_Date").distinct().collect()]
-    if not touched:
-        return spark.read.parquet(path)
-    current = spark.read.parquet(path).filter(F.col("Record_Date").isin(touched))
-    merged = market.upsert_history(current, rows)
-    merged.write.mode("overwrite").parquet(stage)
-    write_dated(spark.read.parquet(stage), path, "Record_Date")
+    if touched:
+        current = spark.read.parquet(path) if base is None else base
+        merged = market.upsert_history(current.filter(F.col("Record_Date").isin(touched)), rows)
+        merged.write.mode("overwrite").parquet(stage)
+        replace_dates(spark.read.parquet(stage), path, "Record_Date", touched)
     return spark.read.parquet(path).select(HISTORY_COLUMNS)
 
 
@@ -100,9 +104,13 @@ def update_security_history(lots: DataFrame, responses: DataFrame, history_path:
 
 
 def backfill_security_history(lots: DataFrame, responses: DataFrame, history_path: str,
-                              state_path: str, batch_dates: int = 0) -> DataFrame:
+                              state_path: str, batch_dates: int = 0,
+                              base: DataFrame | None = None) -> DataFrame:
     """Upsert the rollup of every run date, resumable after a stop.
 
+    With ``base`` (see ``upsert_stored_history``) totals that a late or repeated
+    load takes away do not stay in the history.
+
     Dates are applied in batches (all remaining at once by default).  After
     each committed batch its dates are appended to a ledger under
     ``state_path`` with a fingerprint of the loads that serve them; a restart
@@ -121,11 +129,40 @@ def backfill_security_history(lots: DataFrame, responses: DataFrame, history_pat
         dates = [d for d, _ in batch]
         rows = history_rollup(lots, responses, dates)
         upsert_stored_history(spark, history_path, rows, f"{state_path}/stage-{i}",
-                              touched=dates)
+                              touched=dates, base=base)
         _ledger_append(spark, f"{state_path}/ledger", batch, i)
     return spark.read.parquet(history_path).select(HISTORY_COLUMNS)
 
 
+def correct_history(lots: DataFrame, responses: DataFrame, base: DataFrame, history_path: str,
+                    stage: str) -> DataFrame:
+    """Bring the stored history in line with late and repeated loads, and list what they changed.
+
+    Per run date and security, First_Total is what the evening of that date summed
+    up and Last_Total what all loads give now.  Only dates with a correction are
+    rewritten, as ``base`` with today's totals.  The list follows from the loads,
+    so a repeated run returns it again.
+    """
+    loads = lots.select("ETF_Ticker", "Snapshot_Date", "loaded_at").distinct().checkpoint()
+    key = ["Snapshot_Date", "ETF_Ticker", "Source_Date", "loaded_at"]
+    last, first = snapshot.fund_sources(loads).select(key), snapshot.fund_sources_that_evening(loads).select(key)
+    late = [r[0] for r in last.exceptAll(first).union(first.exceptAll(last)).select("Snapshot_Date").distinct().collect()]
+
+    def totals(sources: DataFrame, name: str) -> DataFrame:
+        chosen = sources.filter(F.col("Snapshot_Date").isin(late))
+        return snapshot.security_totals(snapshot.snapshot(lots, late, chosen)).withColumnRenamed("Total_Market_Shares", name)
+
+    both = totals(first, "First_Total").join(totals(last, "Last_Total"), ["Snapshot_Date", "Holding_Ticker"], "full_outer")
+    moved = F.round(F.coalesce("Last_Total", F.lit(0.0)) - F.coalesce("First_Total", F.lit(0.0)), 4) != 0
+    kind = F.when(F.col("First_Total").isNull(), "added").when(F.col("Last_Total").isNull(), "removed").otherwise("changed")
+    found = stored_rows(both.filter(moved).select(F.col("Snapshot_Date").alias("Record_Date"), "Holding_Ticker", kind.alias("Correction"),
+                                                  "First_Total", "Last_Total"))
+    dates = [r[0] for r in found.select("Record_Date").distinct().collect()]
+    rows = history_rollup(lots, responses, dates, last.filter(F.col("Snapshot_Date").isin(dates)))
+    upsert_stored_history(_spark(lots), history_path, rows, stage, touched=dates, base=base)
+    return found
+
+
 LEDGER_SCHEMA = "Record_Date date, loads long, batch int"
 
 

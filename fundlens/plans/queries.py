@@ -272,7 +272,7 @@ def backfill_security_history(spark, root):
     jobs.import_history(_history(spark, root), f"{out}/history")
     return jobs.backfill_security_history(_lots(spark, root),
                                           _t(spark, root, "price_responses"),
-                                          f"{out}/history", f"{out}/state")
+                                          f"{out}/history", f"{out}/state", base=_history(spark, root))
 
 
 def backfilled_history(spark, root) -> DataFrame:

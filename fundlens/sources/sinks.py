@@ -24,6 +24,19 @@ def write_dated(df: DataFrame, path: str, date_col: str) -> None:
      .partitionBy(date_col).parquet(path))
 
 
+def replace_dates(df: DataFrame, path: str, date_col: str, dates: list) -> None:
+    """Write the rows of the given dates; dates that now have none are emptied.
+
+    ``df`` must not read ``path``.
+    """
+    write_dated(df, path, date_col)
+    stored = df.sparkSession.read.parquet(path)
+    gone = stored.filter(F.col(date_col).isin(dates)).select(date_col).distinct().join(
+        df.select(date_col).distinct(), date_col, "left_anti")
+    for (day,) in gone.collect():
+        df.drop(date_col).limit(0).write.mode("overwrite").parquet(f"{path}/{date_col}={day}")
+
+
 def write_snapshot(df: DataFrame, path: str, date_col: str = "Snapshot_Date",
                    dates=None) -> DataFrame:
     """Store dated rows and return the row count of each written date.

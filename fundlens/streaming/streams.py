@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundlens.operators import market, prices, snapshot
+from fundlens.operators import prices, snapshot
+from fundlens.plans import jobs
 from fundlens.plans.cleaning import LOT_COLUMNS, plan_clean
-from fundlens.sources.sinks import write_dated
 
 
 def _await(query) -> None:
@@ -51,19 +51,19 @@ def run_bars_stream(spark: SparkSession, landing: str, schema: StructType, sink:
 
 # ---------------------------------------------------- committed batches
 
-def _write_committed(df: DataFrame, root: str, batch_id: int, name: str) -> None:
+def _write_committed(df: DataFrame, root: str, batch_id: int, name: str, *by: str) -> None:
     attempt = "a" + uuid.uuid4().hex
-    df.write.parquet(f"{root}/{name}/batch={batch_id}/attempt={attempt}")
+    df.write.partitionBy(*by).parquet(f"{root}/{name}/batch={batch_id}/attempt={attempt}")
     marker = df.sparkSession.createDataFrame(
         [(int(batch_id), attempt)], "batch long, attempt string")
     marker.write.mode("append").parquet(f"{root}/_commits/{name}")
 
 
-def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_committed(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Rows of committed attempts; one attempt per batch (the first marker)."""
     marks = spark.read.parquet(f"{root}/_commits/{name}")
     chosen = marks.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    rows = spark.read.parquet(f"{root}/{name}")
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(f"{root}/{name}")
     return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
@@ -100,40 +100,34 @@ def run_history_stream(spark: SparkSession, landing: str, schema: StructType,
     """Keep the per-security history current as holdings loads land.
 
     ``history_path`` must start as a copy of ``stored_history`` (see
-    ``fundlens.plans.jobs.import_history``).  Each batch first stores its
-    lots, then recomputes the daily totals of every run date its loads can
-    change: the load dates themselves and the later run dates whose
-    snapshot carries those loads forward.  Each recomputed date is rebuilt from the stored history of
-    that date merged by key with the fresh totals, so the result never
-    depends on what earlier batches wrote, and a replayed batch gives the
-    same table.
+    ``fundlens.plans.jobs.import_history``).  Each batch stores its lots by run
+    date, and its loads (fund, date and time) in a small table of their own.
+    From all loads so far follows which run dates the batch can change: the load
+    dates themselves and the later run dates whose snapshot carries those loads
+    forward.  Only the lots that serve these dates are read again.  Each date is
+    rebuilt from the stored history of that date merged by key with the fresh
+    totals, and emptied if nothing is left of it, so the result never depends on
+    what earlier batches wrote, and a replayed batch gives the same table.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     loads = reader.parquet(landing)
-    bars = prices.load_prices(responses)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = batch.agg(F.min("Snapshot_Date")).first()[0]
-        if first is None:
+        own = batch.select("ETF_Ticker", "Snapshot_Date", "loaded_at").distinct()
+        if own.isEmpty():
             return
-        _write_committed(batch, out, batch_id, "lots")
-        lots = read_committed(spark, out, "lots")
-        # Run dates whose snapshot uses one of this batch's (fund, load date):
-        # the load date itself and the later dates that carry it forward.
-        keys = batch.select("ETF_Ticker", F.col("Snapshot_Date").alias("Source_Date")).distinct()
-        affected = (snapshot.fund_sources(lots)
-                    .join(keys, ["ETF_Ticker", "Source_Date"], "left_semi")
-                    .select("Snapshot_Date").distinct())
-        dates = [r[0] for r in affected.collect()]
-        rows = prices.daily_security_totals(
-            prices.enrich_prices(snapshot.snapshot(lots, dates), bars))
+        _write_committed(batch, out, batch_id, "lots", "Snapshot_Date")
+        _write_committed(own, out, batch_id, "loads")
+        sources = snapshot.fund_sources(read_committed(spark, out, "loads"))
+        keys = own.select("ETF_Ticker", F.col("Snapshot_Date").alias("Source_Date")).distinct()
+        affected = sources.join(keys, ["ETF_Ticker", "Source_Date"], "left_semi")
+        dates = [r[0] for r in affected.select("Snapshot_Date").distinct().collect()]
+        rows = jobs.history_rollup(read_committed(spark, out, "lots", schema), responses, dates,
+                                   sources.filter(F.col("Snapshot_Date").isin(dates)))
         stage = f"{out}/_stage/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
-        touched = [r[0] for r in rows.select("Record_Date").distinct().collect()]
-        current = stored_history.filter(F.col("Record_Date").isin(touched))
-        market.upsert_history(current, rows).write.parquet(stage)
-        write_dated(spark.read.parquet(stage), history_path, "Record_Date")
+        jobs.upsert_stored_history(spark, history_path, rows, stage, touched=dates, base=stored_history)
 
     q = (loads.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).queryName("history").start())
