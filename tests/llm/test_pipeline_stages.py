@@ -29,10 +29,27 @@ def test_one_row_of_each_class_stays_when_rows_repeat_an_id(spark):
 
 @pytest.mark.parametrize("stage", [name for name, _ in corpus.STAGES])
 def test_stages_keep_as_many_rows_without_ids(spark, root, stage):
-    docs = spark.read.parquet(f"{root}/documents.parquet").filter("doc_id % 8 = 1").dropDuplicates(["text"]).localCheckpoint()
+    docs = spark.read.parquet(f"{root}/documents.parquet").filter("doc_id % 8 = 1").dropDuplicates(["text"]).checkpoint()
     unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
     run = dict(corpus.STAGES)[stage]
-    if stage == "repeated_passages":
-        assert sorted(r.text for r in run(spark, unnamed, root).collect()) == sorted(r.text for r in docs.collect())
-    else:
-        assert run(spark, unnamed, root).count() == run(spark, docs, root).count() > 0
+    with_ids, without = run(spark, docs, root).count(), run(spark, unnamed, root).count()
+    # Without ids another copy of a passage may stay, and with it another document.
+    assert abs(with_ids - without) <= (0.02 * with_ids if stage == "repeated_passages" else 0) and without > 0
+
+
+def test_different_texts_with_one_id_come_out_whole(spark, root):
+    """The texts are made up; both have words enough for every stage."""
+    texts = [" ".join(f"the house number {n} stands near river {n * k} with {n + k} old trees" for n in range(30)) for k in (3, 1000)]
+    passage = " ".join(f"shared{i}" for i in range(30))
+    rows = [(1, texts[0]), (1, texts[1] + " " + passage), (2, passage + " " + numbered("z")), (None, numbered("y") + " " + passage)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], COLUMNS).withColumn("row", F.lit("x")).withColumn("key", F.lit("y"))
+    kept = corpus.keep_one_of_each_class(spark, docs, root)
+    assert kept.columns == docs.columns and {(r.row, r.key) for r in kept.collect()} == {("x", "y")}
+    cut = corpus.cut_repeated_passages(spark, kept, root).collect()
+    assert len(cut) == 4 and texts[0] in {r.text for r in cut}
+    assert sum(passage in r.text for r in cut) == 1
+    packed = corpus.pack_sequences(spark, kept, root).collect()
+    lengths = {}
+    for r in packed:
+        lengths[r.doc_id, r.row] = lengths.get((r.doc_id, r.row), 0) + r.length
+    assert sorted(str(i) for i, _ in lengths) == ["1", "1", "2", "None"]
