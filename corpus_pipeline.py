@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm.jaccard_join import near_duplicate_classes
@@ -23,6 +23,12 @@ LEAST_LANGUAGE_SCORE = 0.5
 SEQUENCE_TOKENS = 2048
 
 
+def _row_hash(docs: DataFrame) -> Column:
+    """A fingerprint of all columns of a row, nulls told from empty values."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return F.xxhash64(*columns, *(c.isNull() for c in columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
     """Documents in a language the network can tell; it learns from the labelled ones."""
     found = identify_languages(docs, fit_language_model(docs.select("text", "lang")), keep_text=True)
@@ -42,27 +48,46 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_root: st
     Rows are told apart by all their columns, so texts may share a doc_id or lack it,
     and of equal rows one stays.
     """
-    columns = [F.col(c) for c in docs.columns]
-    keyed = docs.withColumn("row", F.xxhash64(*columns, *(c.isNull() for c in columns)))
-    classes = near_duplicate_classes(keyed.select(F.col("row").alias("doc_id"), "text"), size=5, percent=80)
-    copies = classes.groupBy(F.col("doc_id").alias("row"), "component_id").agg(F.count("*").alias("copies"))
-    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "copies")
-    first = (copies.join(keyed.select("row", "doc_id").distinct(), "row").groupBy("component_id")
-             .agg(F.min(order).alias("first")).select("first.row", "first.copies").checkpoint())
-    single = keyed.join(first.filter("copies = 1"), "row", "left_semi").select(docs.columns)
-    return single.union(keyed.join(first.filter("copies > 1"), "row", "left_semi").select(docs.columns).distinct())
+    keyed = docs.select(_row_hash(docs).alias("key"), F.struct("*").alias("doc"))
+    classes = near_duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "doc.text"), size=5, percent=80)
+    copies = classes.groupBy(F.col("doc_id").alias("key"), "component_id").agg(F.count("*").alias("copies"))
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "copies")
+    first = (copies.join(keyed.select("key", "doc.doc_id").distinct(), "key").groupBy("component_id")
+             .agg(F.min(order).alias("first")).select("first.key", "first.copies").checkpoint())
+    single = keyed.join(first.filter("copies = 1"), "key", "left_semi").select("doc.*")
+    return single.union(keyed.join(first.filter("copies > 1"), "key", "left_semi").select("doc.*").distinct())
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Documents without passages of 20 or more words that occur earlier; one left without words goes."""
-    cut = remove_repeated_passages(docs).filter("n_removed = 0 or n_removed < n_words")
-    return cut.select("doc_id", "text", "rest.*").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Documents without passages of 20 or more words that occur earlier; one left without words goes.
+
+    A passage stays in the document with the smallest doc_id.  Rows that lack a doc_id or
+    share it are documents of their own; equal rows count as one and keep the same text.
+    """
+    others = F.struct(*(f"`{c}`" for c in docs.columns if c != "text")).alias("doc")
+    shared = docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(F.col("doc_id").alias("shared"), F.lit(True).alias("found"))
+    if shared.isEmpty():
+        keyed = docs.select("doc_id", "text", others)
+    else:
+        marked = docs.select("text", others, _row_hash(docs).alias("hash")).join(shared, F.col("doc.doc_id").eqNullSafe(F.col("shared")), "left")
+        keyed = marked.select(F.when(F.col("found"), F.col("hash")).otherwise(F.col("doc.doc_id")).alias("doc_id"), "text", "doc")
+    cut = remove_repeated_passages(keyed).filter("n_removed = 0 or n_removed < n_words").select("text", "rest.doc.*")
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Token ids of every document with their place in sequences of 2,048 tokens."""
-    pieces = tokenize_pieces(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return assign_sequences(pieces.drop("rest"), SEQUENCE_TOKENS)
+    """Token ids of every document with their place in sequences of 2,048 tokens.
+
+    ``row`` numbers the documents, so that those with one doc_id can be told apart.  The
+    ids are stored before the pieces are placed, for which their lengths are enough.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.col("doc_id").alias("own_id"))
+    stored = scratch_path(spark, "corpus-pieces")
+    tokenize_pieces(numbered, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS).write.parquet(stored)
+    pieces = spark.read.parquet(stored)
+    places = assign_sequences(pieces.select("doc_id", "piece", "length"), SEQUENCE_TOKENS).drop("length")
+    return pieces.join(places, ["doc_id", "piece"]).select(
+        F.col("rest.own_id").alias("doc_id"), F.col("doc_id").alias("row"), "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 STAGES = [
