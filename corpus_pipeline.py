@@ -50,12 +50,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_root: st
     """
     keyed = docs.select(_row_hash(docs).alias("key"), F.struct("*").alias("doc"))
     classes = near_duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "doc.text"), size=5, percent=80)
-    copies = classes.groupBy(F.col("doc_id").alias("key"), "component_id").agg(F.count("*").alias("copies"))
-    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "copies")
-    first = (copies.join(keyed.select("key", "doc.doc_id").distinct(), "key").groupBy("component_id")
-             .agg(F.min(order).alias("first")).select("first.key", "first.copies").checkpoint())
-    single = keyed.join(first.filter("copies = 1"), "key", "left_semi").select("doc.*")
-    return single.union(keyed.join(first.filter("copies > 1"), "key", "left_semi").select("doc.*").distinct())
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
+    first = (keyed.select("key", "doc.doc_id").distinct().join(classes.select(F.col("doc_id").alias("key"), "component_id").distinct(), "key")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.key").checkpoint())
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
