@@ -150,7 +150,9 @@ def quote_steps(text: Column, delim: Column) -> tuple[Column, Column]:
 
     def inside(d: str) -> str:
         e = _delimiter_regex(d)
-        return f'\\A(?:[^"]++|"")*+(?:\\z|"[^{e}]*+{e}{opens(d)})'
+        # An inch mark inside the field's text does not end it.
+        end = f'\\s*(?:{e}|\\z)'
+        return f'\\A(?:[^"]++|""|"(?!{end}))*+(?:\\z|"[^{e}]*+{e}{opens(d)})'
 
     return (_per_delimiter(delim, lambda d: text.rlike("\\A" + opens(d))),
             _per_delimiter(delim, lambda d: text.rlike(inside(d))))
@@ -188,6 +190,9 @@ def with_record_starts(rest: DataFrame) -> DataFrame:
     done within chunks of ``CHUNK_LINES`` lines, for both states a chunk may be
     entered in, and then across the small per-chunk table, so a very large file
     spreads over many tasks.
+
+    A quote that opens a field and is never closed is ordinary text: its line and
+    all later ones are records of their own.
     """
     if "chunk" not in rest.columns:
         rest = rest.withColumn("chunk", line_chunk(F.col("line_no")))
@@ -213,10 +218,15 @@ def with_record_starts(rest: DataFrame) -> DataFrame:
     chunks = chunks.withColumn("entered", F.coalesce("at", F.pmod(F.col("turns"), F.lit(2))))
     chunks = chunks.withColumn("last_start", F.when(F.col("entered") == 0, F.col("start_out")).otherwise(F.col("start_in")))
     chunks = chunks.withColumn("prev_start", F.max("last_start").over(across.rowsBetween(Window.unboundedPreceding, -1)))
-    rest = rest.join(chunks.select("file_id", "chunk", "entered", "prev_start"), ["file_id", "chunk"])
+    # A file that ends inside a quoted field never closes the quote of its last record.
+    whole = Window.partitionBy("file_id")
+    after = F.coalesce("known", F.pmod(F.col("entered") + F.col("turn"), F.lit(2)))
+    chunks = chunks.withColumn("unclosed", F.when(F.max_by(after, "chunk").over(whole) == 1, F.max("last_start").over(whole)))
+    rest = rest.join(chunks.select("file_id", "chunk", "entered", "prev_start", "unclosed"), ["file_id", "chunk"])
     starts = F.when(F.col("entered") == 0, F.col("from_out")).otherwise(F.col("from_in"))
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    return rest.withColumn("rec", F.coalesce(F.max(F.when(starts, F.col("line_no"))).over(upto), F.col("prev_start")))
+    start = F.coalesce(F.max(F.when(starts, F.col("line_no"))).over(upto), F.col("prev_start"))
+    return rest.withColumn("rec", F.when(F.col("line_no") > F.col("unclosed"), F.col("line_no")).otherwise(start))
 
 
 def _quote_state(rows: DataFrame, window, known: str, turn: str, at: str, turns: str) -> DataFrame:
@@ -230,6 +240,17 @@ def _quote_state(rows: DataFrame, window, known: str, turn: str, at: str, turns:
     return rows.withColumn(at, F.pmod(F.col("_base") + F.col(turns), F.lit(2))).drop("_base")
 
 
+def with_file_headers(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each text file's header (delimiter and fields), and the lines below it with their record (``rec``)."""
+    body = lines.join(headers.select("file_id", "header_line_no"), "file_id")
+    head = (body.filter(F.col("line_no") == F.col("header_line_no"))
+            .select("file_id", F.col("text").alias("header_text")))
+    head = head.withColumn("delim", pick_delimiter(F.col("header_text")))
+    head = head.withColumn("header", split_fields(F.col("header_text"), F.col("delim")))
+    rest = body.filter(F.col("line_no") > F.col("header_line_no"))
+    return head, with_record_starts(rest.join(head.select("file_id", "delim"), "file_id"))
+
+
 def parse_delimited(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Records below each text file's header, as arrays of cell texts.
 
@@ -238,14 +259,7 @@ def parse_delimited(lines: DataFrame, headers: DataFrame) -> DataFrame:
     tokenized.  Records with more fields than the header are dropped; shorter
     ones are padded with NULL.
     """
-    h = headers.select("file_id", "header_line_no")
-    body = lines.join(h, "file_id")
-    head = (body.filter(F.col("line_no") == F.col("header_line_no"))
-            .select("file_id", F.col("text").alias("header_text")))
-    head = head.withColumn("delim", pick_delimiter(F.col("header_text")))
-    head = head.withColumn("header", split_fields(F.col("header_text"), F.col("delim")))
-    rest = body.filter(F.col("line_no") > F.col("header_line_no"))
-    rest = with_record_starts(rest.join(head.select("file_id", "delim"), "file_id"))
+    head, rest = with_file_headers(lines, headers)
     recs = (rest.groupBy("file_id", "rec")
             .agg(F.array_join(F.transform(
                 F.array_sort(F.collect_list(F.struct("line_no", "text"))),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 
 from fundlens.operators import clean
 from fundlens.operators.quality import freshness_report
+from fundlens.session import checkpoint_root
 from fundlens.sources import raw_files
 from fundlens.sources.sinks import export_csv, write_dated
 
+log = logging.getLogger(__name__)
+
 LOT_COLUMNS = ["file_id", "line_no", "Snapshot_Date", "ETF_Ticker", "Holding_Ticker",
                "Holding_Name", "Shares", "Market_Value", "Weight_Percent"]
 
@@ -103,6 +107,54 @@ def clean_provider_files(files: DataFrame, lots_path: str | None = None,
     return files.sparkSession.read.parquet(lots_path).select(LOT_COLUMNS)
 
 
+def _line_outcomes(run: CleanRun) -> DataFrame:
+    """What became of every line below a header: its record, and how far that record came.
+
+    ``stage`` is NULL for lines in no record, then 1 for a record, 2 if it is no
+    junk row, and 3 if it became a lot.
+    """
+    _, lines = clean.with_file_headers(run.lines, run.headers)
+    lines = lines.filter(F.col("text").rlike(r"(?U)\S")).select("file_id", "line_no", "rec", "text")
+    rows = clean.workbook_records(run.sheets, run.headers).select(
+        "file_id", "line_no", F.col("line_no").alias("rec"), F.array_join("cells", "\t", "").alias("text"))
+    stages = [df.select("file_id", F.col("line_no").alias("rec"), F.lit(i).alias("stage"))
+              for i, df in enumerate((run.records, run.junk_free, run.coerced), start=1)]
+    reached = stages[0].union(stages[1]).union(stages[2]).groupBy("file_id", "rec").agg(F.max("stage").alias("stage"))
+    return lines.union(rows).join(reached, ["file_id", "rec"], "left")
+
+
+def cleaning_losses(files: DataFrame, quarantine_path: str) -> DataFrame:
+    """Per kept file: how many lines became records and lots, and how many were lost on the way.
+
+    Every lost line or record is written to ``quarantine_path`` with its file,
+    line number and reason.  Files with joined or dropped lines, which may hide
+    holdings, are logged as warnings.  The files that lost most come first.
+    """
+    checkpoint_root(files.sparkSession)
+    run = plan_clean(files, persist=True)
+    try:
+        lines = _line_outcomes(run).checkpoint()
+        fresh = run.freshness.select("file_id", "ETF_Ticker", "Status").checkpoint()
+    finally:
+        for df in (run.records, run.lines, run.sheets):
+            df.unpersist()
+    first, stage = F.col("line_no") == F.col("rec"), F.col("stage")
+    reason = (F.when(stage.isNull(), "in no record").when(first & (stage == 1), "junk record")
+              .when(first & (stage == 2), "no valid shares"))
+    (lines.withColumn("reason", reason).filter("reason is not null").join(files.select("file_id", "path"), "file_id")
+     .select("file_id", "path", "line_no", "reason", "text").write.mode("overwrite").parquet(quarantine_path))
+    counts = lines.groupBy("file_id").agg(
+        F.count("*").alias("Body_Lines"), F.count_if(first & stage.isNotNull()).alias("Records"),
+        F.count_if(~first & stage.isNotNull()).alias("Joined_Lines"), F.count_if(stage.isNull()).alias("Dropped_Lines"),
+        F.count_if(first & (stage == 1)).alias("Junk_Records"), F.count_if(first & (stage == 2)).alias("No_Share_Records"),
+        F.count_if(first & (stage == 3)).alias("Lots"))
+    lost = F.col("Joined_Lines") + F.col("Dropped_Lines")
+    report = fresh.join(counts, "file_id", "left").fillna(0).checkpoint()
+    for file in report.filter(lost > 0).toLocalIterator():
+        log.warning("file %s of %s: %s lines joined, %s dropped", file.file_id, file.ETF_Ticker, file.Joined_Lines, file.Dropped_Lines)
+    return report.orderBy(lost.desc(), "file_id")
+
+
 def as_holding_lots(cleaned: DataFrame, files: DataFrame) -> DataFrame:
     """Cleaned lots in the layout of the holdings table.
 

@@ -62,6 +62,11 @@ def clean_provider_files(spark, root):
                                          f"{out}/lots", f"{out}/reports")
 
 
+def cleaning_losses(spark, root):
+    """Lines and records that each delivered file lost in cleaning, also stored line by line."""
+    return cleaning.cleaning_losses(_t(spark, root, "fund_files"), scratch_path(spark, "quarantine"))
+
+
 def scan_raw_files(spark, root):
     """Numbered text lines of every kept .csv/.bin delivery."""
     return raw_files.scan_raw_files(_t(spark, root, "fund_files"))
