@@ -7,6 +7,8 @@ carries.  Reports are single ordered CSV files under a fixed name.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,33 +59,35 @@ def write_snapshot(df: DataFrame, path: str, date_col: str = "Snapshot_Date",
 def export_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """Write ordered rows as one UTF-8 CSV file ``folder/file_name``.
 
-    The rows are sorted and written in parallel; the parts are then joined in
-    order into the one file that a report is, on whatever store ``folder`` is.
-    A report of the same name is replaced.
+    The rows are sorted and written in parallel.  One task then reads the lines of
+    all parts in order, with a sort that spills to disk, and writes them as one file,
+    which takes its final name when it is complete.  A report of the same name is
+    replaced.
     """
     spark = df.sparkSession
-    stage = scratch_path(spark, "export")
+    parts = scratch_path(spark, "export")
     (df.write.option("header", False).option("escape", '"').option("encoding", "UTF-8")
      .option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(stage))
-    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
-    source = hadoop.fs.Path(stage)
-    parts = source.getFileSystem(conf)
-    target = hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
-    names = sorted(f.getPath().getName() for f in parts.listStatus(source) if f.getPath().getName().startswith("part-"))
-    out = target.getFileSystem(conf).create(target, True)
-    try:
-        out.write(bytearray((",".join(df.columns) + "\n").encode("utf-8")))
-        for name in names:
-            part = parts.open(hadoop.fs.Path(source, name))
-            try:
-                hadoop.io.IOUtils.copyBytes(part, out, conf, False)
-            finally:
-                part.close()
-    finally:
-        out.close()
-    parts.delete(source, True)
+     .option("lineSep", "\n").csv(parts))
+    lines = spark.read.schema("value string").option("lineSep", "\n").text(parts).select(
+        "value", F.col("_metadata.file_name").alias("part"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"))
+    header = spark.createDataFrame([(",".join(df.columns), "", 0, 0)], lines.schema)
+    stage = f"{folder.rstrip('/')}/_{file_name}-{uuid.uuid4().hex}"
+    (header.union(lines).coalesce(1).sortWithinPartitions("part", "split", "place").select("value")
+     .write.option("lineSep", "\n").text(stage))
+
+    fs, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source, target = fs.Path(stage), fs.Path(f"{folder.rstrip('/')}/{file_name}")
+    store = source.getFileSystem(conf)
+    written = next(f.getPath() for f in store.listStatus(source) if f.getPath().getName().startswith("part-"))
+    rename = getattr(fs, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
+    place = fs.FileContext.getFileContext(store.getUri(), conf)
+    place.rename(store.makeQualified(written), store.makeQualified(target), replace)
+    store.delete(source, True)
     return target.toString()
 
 

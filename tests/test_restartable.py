@@ -143,3 +143,16 @@ def test_exported_report_reads_back_in_order(spark, tmp_path):
     assert [r[1] for r in back] == [w[1] for w in want]
     assert [float(r[2]) for r in back] == [w[2] for w in want]
     assert [None if r[3] == "" else float(r[3]) for r in back] == [w[3] for w in want]
+
+
+def test_a_report_of_many_parts_is_one_ordered_file(spark, tmp_path):
+    from fundlens.sources.sinks import export_csv
+    rows = spark.range(5000).selectExpr("id", "concat('line\r', id, '\n\"end\"') as text").repartition(7).orderBy(F.desc("id"))
+    for _ in range(2):  # a repeated export replaces the first
+        path = export_csv(rows, str(tmp_path / "r"), "big.csv")
+    with open(path.replace("file:", ""), newline="", encoding="utf-8") as file:
+        text = file.read()
+    assert text == "id,text\n" + "".join(f'{i},"line\r{i}\n""end"""\n' for i in range(4999, -1, -1))
+    assert [f.name for f in (tmp_path / "r").iterdir() if not f.name.endswith(".crc")] == ["big.csv"]
+    assert export_csv(rows.filter("id < 0"), str(tmp_path / "r"), "none.csv").endswith("none.csv")
+    assert (tmp_path / "r" / "none.csv").read_text() == "id,text\n"
