@@ -1,9 +1,9 @@
 """Byte-level BPE by tree reduction.
 
 A text is first cut by the vocabulary's split pattern, and each match is
-encoded on its own.  A match is encoded by halves: short pieces go to the
-``tiktoken`` library as they are, and two encoded neighbours are joined by encoding again a window of
-tokens around the seam.  The window grows until the pair of tokens at each of
+encoded on its own.  A match is encoded by halves: pieces of up to four characters go to
+the ``tiktoken`` library as they are, and two encoded neighbours are joined by encoding
+again a window of tokens around the seam.  The window grows until the pair of tokens at each of
 its edges encodes to itself.  A token sequence in which every neighbouring pair
 does so is the encoding of its bytes, so everything outside the window stands.
 Encodings therefore form a monoid, and a very long match costs no more per byte
@@ -31,7 +31,8 @@ from pyspark.sql import types as T
 from fundlens.llm.texts import other_columns, slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF = 48
+LEAF = 4  # longer matches are encoded by halves
+SHORT = 48  # longer pieces are merged with a heap, and longer matches not remembered
 CACHED = 200_000
 
 
@@ -53,6 +54,7 @@ class TreeEncoder(dict):
         self.ranks = ranks
         self.older: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.leaves: dict[str, list[int]] = {}
         self.tokens = {i: t for t, i in ranks.items()}
         self.leaf = tiktoken.Encoding("leaf", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
@@ -63,14 +65,14 @@ class TreeEncoder(dict):
         if len(self) >= CACHED:
             self.older = dict(self)
             self.clear()
-        if len(piece) <= LEAF:
+        if len(piece) <= SHORT:
             self[piece] = ids
         return ids
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge neighbours by rank, the leftmost first among equals."""
         ranks = self.ranks
-        if len(piece) > LEAF:
+        if len(piece) > SHORT:
             return self._merge_long(piece)
         parts = [piece[i:i + 1] for i in range(len(piece))]
         scores = [ranks.get(a + b, 1 << 30) for a, b in zip(parts, parts[1:])]
@@ -122,6 +124,8 @@ class TreeEncoder(dict):
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of two encoded neighbours."""
+        if left and right and self.stands(left[-1], right[0]):
+            return left + right
         i, j = min(1, len(left)), min(1, len(right))
         while True:
             middle = self.merge(b"".join([self.tokens[t] for t in left[len(left) - i:] + right[:j]]))
@@ -135,7 +139,12 @@ class TreeEncoder(dict):
     def encode(self, piece: str) -> list[int]:
         """The ids of one match, by halves."""
         if len(piece) <= LEAF:
-            return self.leaf(piece)
+            ids = self.leaves.get(piece)
+            if ids is None:
+                if len(self.leaves) >= CACHED:
+                    self.leaves.clear()
+                ids = self.leaves[piece] = self.leaf(piece)
+            return ids
         half = len(piece) // 2
         return self.join(self.encode(piece[:half]), self.encode(piece[half:]))
 

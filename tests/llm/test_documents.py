@@ -151,3 +151,12 @@ def test_every_language_has_a_share():
     shares = language_id.language_shares({"a": 10**9, "b": 10**6, "c": 1000, "d": 5}, 3000)
     assert shares == {"a": 999, "b": 998, "c": 998, "d": 5}
     assert min(language_id.language_shares({str(i): 10**6 for i in range(500)}, 3000).values()) == language_id.LEAST_TEXTS
+
+
+def test_ordinary_words_are_encoded_by_halves(spark, monkeypatch):
+    encoder = tree_bpe.TreeEncoder(tree_bpe.read_ranks(spark, f"{FOLDER}/byte_bpe_multi_50k.tiktoken"))
+    leaf, seen = encoder.leaf, []
+    monkeypatch.setattr(encoder, "leaf", lambda text: seen.append(text) or leaf(text))
+    for word in (" nationalisation", " straightforward", " Überraschung", "12345678", "      "):
+        assert np.frombuffer(encoder[word], "<i4").tolist() == leaf(word)
+    assert max(map(len, seen)) <= tree_bpe.LEAF < 5 and len(seen) > 10
