@@ -448,7 +448,7 @@ def market_change(spark, root):
 
 def market_change_all_days(spark, root):
     """The market change report for every pair of consecutive history dates."""
-    return market.market_change_all_days(backfilled_history(spark, root))
+    return market.market_change_all_days(jobs.stored_rows(backfilled_history(spark, root)))
 
 
 def market_change_report(spark, root):
