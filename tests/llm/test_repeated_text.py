@@ -71,7 +71,7 @@ def test_passages_match_brute_force(spark, seed):
         assert r.rest.n_words == 7 and r.rest.spans == "x"
 
 
-@pytest.mark.parametrize("length", [33, 100])
+@pytest.mark.parametrize("length", [33, 100, 400])
 def test_strings_match_brute_force(spark, length):
     rows = made_up_texts(length)
     found = remove_repeated_strings(spark.createDataFrame(rows, SCHEMA).repartition(3), length).collect()
