@@ -255,9 +255,10 @@ SNAPSHOT_COLUMNS = [
 
 
 def daily_snapshot(lots: DataFrame, reports: DataFrame, dates: DateList = None,
-                   min_ratio: float = 0.05, min_lag: int = 3) -> DataFrame:
+                   min_ratio: float = 0.05, min_lag: int = 3,
+                   sources: DataFrame | None = None) -> DataFrame:
     """The analysed snapshot: as-of date, lag, ownership share and risk flag."""
-    snap = snapshot(lots, dates)
+    snap = snapshot(lots, dates, sources)
     snap = attach_as_of_date(snap, reports)
     snap = snap.withColumn("Days_Lag", business_day_lag("As_Of_Date", "Snapshot_Date"))
     snap = contribution_ratio(snap)

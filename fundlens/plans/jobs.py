@@ -26,12 +26,18 @@ def _spark(df: DataFrame) -> SparkSession:
 
 # ------------------------------------------------------------- snapshots
 
+def stored_loads(lots: DataFrame) -> DataFrame:
+    """Every fund's latest load of each date, found in one scan and stored for all that build on it."""
+    return stored_rows(lots.groupBy("ETF_Ticker", "Snapshot_Date").agg(F.max("loaded_at").alias("loaded_at")))
+
+
 def build_daily_snapshot(lots: DataFrame, fund_reports: DataFrame, out: str,
                          dates=None) -> dict[str, DataFrame]:
     """Write the analysed snapshot per run date; report risk and ratio checks."""
-    snap = snapshot.daily_snapshot(lots, fund_reports, dates)
+    loads = stored_loads(lots)
+    snap = snapshot.daily_snapshot(lots, fund_reports, dates, sources=snapshot.fund_sources(loads, dates))
     run_dates = snapshot.as_dates(dates) or [
-        r[0] for r in lots.select("Snapshot_Date").distinct().collect()]
+        r[0] for r in loads.select("Snapshot_Date").distinct().collect()]
     counts = write_snapshot(snap, f"{out}/{SNAPSHOT_TABLE}", dates=run_dates)
     stored = _spark(lots).read.parquet(f"{out}/{SNAPSHOT_TABLE}")
     if dates is not None:
@@ -121,13 +127,14 @@ def backfill_security_history(lots: DataFrame, responses: DataFrame, history_pat
     spark = _spark(lots)
     done = _ledger_entries(spark, f"{state_path}/ledger")
     load = F.xxhash64("ETF_Ticker", "Source_Date", "loaded_at")
-    served = snapshot.fund_sources(lots).groupBy("Snapshot_Date").agg(F.bit_xor(load).alias("loads"))
+    sources = snapshot.fund_sources(stored_loads(lots))
+    served = sources.groupBy("Snapshot_Date").agg(F.bit_xor(load).alias("loads"))
     todo = sorted(entry for entry in map(tuple, served.collect()) if entry not in done)
     size = batch_dates or max(len(todo), 1)
     for i in range(0, len(todo), size):
         batch = todo[i:i + size]
         dates = [d for d, _ in batch]
-        rows = history_rollup(lots, responses, dates)
+        rows = history_rollup(lots, responses, dates, sources.filter(F.col("Snapshot_Date").isin(dates)))
         upsert_stored_history(spark, history_path, rows, f"{state_path}/stage-{i}",
                               touched=dates, base=base)
         _ledger_append(spark, f"{state_path}/ledger", batch, i)
