@@ -171,8 +171,10 @@ def merge_holdings(lots: DataFrame, dates: DateList = None, sources: DataFrame |
     if wanted is not None:
         needed = [r[0] for r in keys.select("Source_Date").distinct().collect()]
         body = body.filter(F.col("Source_Date").isin(needed))
-    body = body.join(keys, ["ETF_Ticker", "Source_Date", "loaded_at"], "left_semi")
-    body = dedupe_lots(body)
+    # The keys are distinct, so this inner join keeps each lot once.  A semi-join would be
+    # pushed below a union of stored and new lots, whose parts then differ in partitions.
+    body = body.join(keys, ["ETF_Ticker", "Source_Date", "loaded_at"])
+    body = dedupe_lots(body.select("Source_Date", *LOT_COLUMNS))
     joined = src.join(body, ["ETF_Ticker", "Source_Date", "loaded_at"])
     return joined.select("Snapshot_Date", "Source_Date", *LOT_COLUMNS)
 
