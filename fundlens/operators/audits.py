@@ -16,28 +16,24 @@ from fundlens.operators.snapshot import _WS_CLASS, SNAPSHOT_CTE, date_index
 def audit_loads(lots: DataFrame, reports: DataFrame) -> DataFrame:
     """Per fund and date: rows reported against rows stored, and securities lost or gained.
 
-    A load's securities are counted for its own date and, as the earlier side,
-    for the fund's next load, so each load is read once.
+    A security is kept if the last load that held it before is the fund's previous
+    load.  What the previous load held besides is lost, what this one holds besides
+    is new, so each load is read once and lots are only sorted, never held in memory.
     """
     day = ["ETF_Ticker", "Run_Date"]
+    by_date = Window.partitionBy("ETF_Ticker").orderBy("Run_Date")
     loads = lots.groupBy("ETF_Ticker", F.col("Snapshot_Date").alias("Run_Date")).agg(F.max("loaded_at").alias("loaded_at"))
-    w = Window.partitionBy("ETF_Ticker").orderBy("Run_Date")
-    loads = loads.withColumn("next", F.lead("Run_Date").over(w)).withColumn("earlier", F.lag("Run_Date").over(w).isNotNull())
-    rows = (lots.select("ETF_Ticker", F.col("Snapshot_Date").alias("Run_Date"), "loaded_at", "source_path", "line_no",
+    loads = loads.withColumn("previous", F.lag("Run_Date").over(by_date))
+    lines = F.collect_set(F.struct("source_path", "line_no"))  # copies count once
+    held = (lots.select("ETF_Ticker", F.col("Snapshot_Date").alias("Run_Date"), "loaded_at", "source_path", "line_no",
                         normalize_ticker("Holding_Ticker").alias("ticker"))
-            .join(loads, [*day, "loaded_at"]).distinct()
-            .groupBy(*day, "next", "earlier", "ticker").agg(F.count(F.lit(1)).alias("rows")))
-    no, yes = F.lit(False), F.lit(True)
-    sides = F.array(
-        F.struct(F.col("Run_Date").alias("on"), "rows", yes.alias("now"), no.alias("before"), "earlier"),
-        F.struct(F.col("next").alias("on"), F.lit(0).cast("long").alias("rows"), no.alias("now"), yes.alias("before"), yes.alias("earlier")))
-    stored = (rows.select("ETF_Ticker", "ticker", F.inline(sides)).filter("on is not null")
-              .groupBy("ETF_Ticker", F.col("on").alias("Run_Date"), "ticker")
-              .agg(F.sum("rows").alias("rows"), F.bool_or("now").alias("now"), F.bool_or("before").alias("before"),
-                   F.bool_or("earlier").alias("earlier"))
-              .groupBy(*day)
-              .agg(F.sum("rows").alias("Stored_Rows"), F.bool_or("earlier").alias("earlier"),
-                   F.count_if(F.expr("before and not now")).alias("lost"), F.count_if(F.expr("now and not before")).alias("new")))
+            .join(loads, [*day, "loaded_at"]).repartition("ETF_Ticker", "ticker")
+            .groupBy(*day, "previous", "ticker").agg(F.size(lines).alias("rows")))
+    before = F.lag("Run_Date").over(Window.partitionBy("ETF_Ticker", "ticker").orderBy("Run_Date"))
+    stored = (held.withColumn("kept", before == F.col("previous")).groupBy(*day, "previous")
+              .agg(F.sum("rows").alias("Stored_Rows"), F.count(F.lit(1)).alias("held"), F.count_if("kept").alias("kept")))
+    stored = stored.select(*day, "Stored_Rows", F.col("previous").isNotNull().alias("earlier"),
+                           (F.lag("held").over(by_date) - F.col("kept")).alias("lost"), (F.col("held") - F.col("kept")).alias("new"))
     last = F.max_by(F.struct("Status", "Row_Count"), F.struct("loaded_at", "Row_Count", "Status"))
     claimed = reports.groupBy("ETF_Ticker", F.col("Report_Date").alias("Run_Date")).agg(last.alias("r"))
     claimed = claimed.select(*day, "r.Status", F.col("r.Row_Count").cast("long").alias("Reported_Rows"))
