@@ -341,10 +341,14 @@ def stale_exposure(analysed: DataFrame, min_lag: int = 3) -> DataFrame:
                           F.col("Stale_Shares") / F.col("Total_Market_Shares"))
 
 
-def approx_holder_counts(snap: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct holders per date and security (HyperLogLog++)."""
+def approx_holder_counts(snap: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct holders per date and security.
+
+    The sketches have 2^``precision`` registers (an error of about one per cent),
+    but one of a security with few holders takes only as much room as these need.
+    """
     out = (snap.groupBy("Snapshot_Date", "Holding_Ticker")
-           .agg(F.approx_count_distinct("ETF_Ticker", rsd).alias("est"),
+           .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ETF_Ticker", precision)).alias("est"),
                 exact_sum("Shares").alias("Total_Market_Shares")))
     return out.select(
         "Snapshot_Date", "Holding_Ticker",

@@ -29,3 +29,10 @@ def test_load_audit_sorts_lines(spark, lots):
     assert not _hashed_by_line(out)
     got = {r.Run_Date: (r.Stored_Rows, r.Lost_Securities, r.New_Securities) for r in out.collect()}
     assert got == {DAYS[0]: (3, None, None), DAYS[1]: (2, 1, 1)}
+
+
+def test_holder_sketches_grow_with_the_holders(lots):
+    """A sketch of fixed size takes over ten kilobytes for every security and date."""
+    out = snapshot.approx_holder_counts(snapshot.snapshot(lots))
+    assert "approx_count_distinct" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {r.Approx_Holders for r in out.collect()} == {1}
