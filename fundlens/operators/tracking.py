@@ -9,8 +9,8 @@ from fundlens.functions.expressions import exact_sum, is_finite_positive
 from fundlens.operators.changes import KEY, paired_positions
 from fundlens.operators.market import NON_EQUITY_CODES, exclude_non_equity
 from fundlens.operators.prices import BARS_CTE, PRICE_DATE_CTE, run_date_prices
-from fundlens.operators.snapshot import (SNAPSHOT_CTE, date_index, dedupe_lots, load_spans,
-                                         normalize_positions, security_totals)
+from fundlens.operators.snapshot import (SNAPSHOT_CTE, date_index, load_spans, normalize_positions,
+                                         security_totals)
 
 
 def holding_periods(lots: DataFrame) -> DataFrame:
@@ -23,7 +23,12 @@ def holding_periods(lots: DataFrame) -> DataFrame:
     spans = load_spans(lots)
     body = lots.select("ETF_Ticker", F.col("Snapshot_Date").alias("Source_Date"), "loaded_at",
                        "Holding_Ticker", "Shares", "source_path", "line_no")
-    held = (normalize_positions(dedupe_lots(body.join(spans, ["ETF_Ticker", "Source_Date", "loaded_at"])))
+    # Lots are brought together by position once, which serves every step below.  Copies
+    # of a lot fall into one element of its load's set, which Spark builds by sorting.
+    copies = F.collect_set(F.struct("source_path", "line_no", "Shares"))
+    held = (normalize_positions(body.join(spans, ["ETF_Ticker", "Source_Date", "loaded_at"])).repartition(*KEY)
+            .groupBy(*KEY, "idx", "last_idx").agg(copies.alias("lots"))
+            .select(*KEY, "idx", "last_idx", F.explode("lots.Shares").alias("Shares"))
             .groupBy(*KEY, "idx", "last_idx").agg(exact_sum("Shares").alias("Shares")))
     w = Window.partitionBy(*KEY).orderBy("idx")
     starts = F.coalesce(F.lag("last_idx").over(w) + 1 != F.col("idx"), F.lit(True))

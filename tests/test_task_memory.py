@@ -31,6 +31,13 @@ def test_load_audit_sorts_lines(spark, lots):
     assert got == {DAYS[0]: (3, None, None), DAYS[1]: (2, 1, 1)}
 
 
+def test_holding_periods_sort_lines(lots):
+    out = tracking.holding_periods(lots)
+    assert not _hashed_by_line(out)
+    got = {r.Holding_Ticker: (r.Run_Dates, r.First_Shares, r.Last_Shares) for r in out.collect()}
+    assert got == {"X": (2, 20.0, 10.0), "Y": (1, 10.0, 10.0), "Z": (1, 10.0, 10.0)}
+
+
 def test_holder_sketches_grow_with_the_holders(lots):
     """A sketch of fixed size takes over ten kilobytes for every security and date."""
     out = snapshot.approx_holder_counts(snapshot.snapshot(lots))
