@@ -181,8 +181,11 @@ def latest_snapshots(spark, root):
 def write_snapshot_query(spark, root):
     """Store the analysed snapshot by run date; rows held per written date."""
     out = scratch_path(spark, "write-snapshot")
-    snap = snapshot.daily_snapshot(_lots(spark, root), _t(spark, root, "fund_reports"))
-    return write_snapshot(snap, f"{out}/snapshots")
+    lots = _lots(spark, root)
+    loads = jobs.stored_loads(lots)
+    dates = [r[0] for r in loads.select("Snapshot_Date").distinct().collect()]
+    snap = snapshot.daily_snapshot(lots, _t(spark, root, "fund_reports"), sources=snapshot.fund_sources(loads))
+    return write_snapshot(snap, f"{out}/snapshots", dates=dates)
 
 
 def fund_coverage_gaps(spark, root):
