@@ -150,6 +150,16 @@ def dedupe_lots(lots: DataFrame) -> DataFrame:
     return lots.distinct()
 
 
+def _lots_of(lots: DataFrame, loads: DataFrame, dates: DateList) -> DataFrame:
+    """Lots by ``Source_Date``; for given run dates only from the dates of the loads that serve them."""
+    body = lots.select(["Snapshot_Date"] + LOT_COLUMNS).withColumnRenamed(
+        "Snapshot_Date", "Source_Date")
+    if dates is not None:
+        needed = [r[0] for r in loads.select("Source_Date").distinct().collect()]
+        body = body.filter(F.col("Source_Date").isin(needed))
+    return body
+
+
 def merge_holdings(lots: DataFrame, dates: DateList = None, sources: DataFrame | None = None) -> DataFrame:
     """Per run date, every fund's latest good load, values unchanged.
 
@@ -166,11 +176,7 @@ def merge_holdings(lots: DataFrame, dates: DateList = None, sources: DataFrame |
     src = (fund_sources(lots, wanted) if sources is None else sources).select(
         "Snapshot_Date", "ETF_Ticker", "Source_Date", "loaded_at")
     keys = src.select("ETF_Ticker", "Source_Date", "loaded_at").distinct()
-    body = lots.select(["Snapshot_Date"] + LOT_COLUMNS).withColumnRenamed(
-        "Snapshot_Date", "Source_Date")
-    if wanted is not None:
-        needed = [r[0] for r in keys.select("Source_Date").distinct().collect()]
-        body = body.filter(F.col("Source_Date").isin(needed))
+    body = _lots_of(lots, keys, wanted)
     # The keys are distinct, so this inner join keeps each lot once.  A semi-join would be
     # pushed below a union of stored and new lots, whose parts then differ in partitions.
     body = body.join(keys, ["ETF_Ticker", "Source_Date", "loaded_at"])
@@ -259,9 +265,16 @@ SNAPSHOT_COLUMNS = [
 def daily_snapshot(lots: DataFrame, reports: DataFrame, dates: DateList = None,
                    min_ratio: float = 0.05, min_lag: int = 3,
                    sources: DataFrame | None = None) -> DataFrame:
-    """The analysed snapshot: as-of date, lag, ownership share and risk flag."""
-    snap = snapshot(lots, dates, sources)
-    snap = attach_as_of_date(snap, reports)
+    """The analysed snapshot: as-of date, lag, ownership share and risk flag.
+
+    As-of dates join the small table of loads, and lots are shuffled by date and
+    security once, for dropping copies and for the ownership share alike.
+    """
+    src = (fund_sources(lots, dates) if sources is None else sources).select(
+        "Snapshot_Date", "ETF_Ticker", "Source_Date", "loaded_at")
+    body = _lots_of(lots, src, dates)
+    served = attach_as_of_date(src, reports).join(body, ["ETF_Ticker", "Source_Date", "loaded_at"])
+    snap = dedupe_lots(normalize_positions(served).repartition("Snapshot_Date", "Holding_Ticker"))
     snap = snap.withColumn("Days_Lag", business_day_lag("As_Of_Date", "Snapshot_Date"))
     snap = contribution_ratio(snap)
     snap = flag_data_risk(snap, min_ratio, min_lag)
