@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from fundlens.operators import changes
 from fundlens.plans import jobs
 
 P, D = dt.date(2026, 5, 4), dt.date(2026, 5, 5)
@@ -25,3 +26,17 @@ def test_signals_are_exported_in_ordered_parts(spark, tmp_path):
     changes = [float(line.split(",")[change]) for p in parts for line in p[1:]]
     assert len(changes) == 60 * 60 and changes == sorted(changes, reverse=True)
     assert (tmp_path / "security_flows_20260505.csv").is_file()
+
+
+def test_signals_of_all_days_shuffle_lots_once(spark):
+    days = [P + dt.timedelta(days=i) for i in range(10)]
+    rows = [(d, "AAAA", "X", 100.0 + 7 * i + lot, 1000.0 + i) for i, d in enumerate(days) for lot in range(1 + i % 3)]
+    snap = spark.createDataFrame(rows, "Snapshot_Date date, ETF_Ticker string, Holding_Ticker string, Shares double, Market_Value double")
+    found = changes.signals_all_days(snap)
+    want = []
+    for before, day in zip(days, days[1:]):
+        pair = changes.price_volume_signals(*[snap.filter(snap.Snapshot_Date == d) for d in (before, day)])
+        want += [(day, before, *row) for row in pair.collect()]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and not [line for line in joins if "Holding_Ticker" in line]
