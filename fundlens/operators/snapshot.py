@@ -163,15 +163,16 @@ def _lots_of(lots: DataFrame, loads: DataFrame, dates: DateList, columns: Sequen
 
 
 def merge_holdings(lots: DataFrame, dates: DateList = None, sources: DataFrame | None = None,
-                   measures: Sequence[str] | None = None) -> DataFrame:
+                   measures: Sequence[str] | None = None, views: Sequence[str] = ()) -> DataFrame:
     """Per run date, every fund's latest good load, values unchanged.
 
     ``sources`` names the load that each fund uses on each run date, where the
     caller knows it; otherwise the loads are found from the lots.  ``measures``
     names the measures that the caller needs (all by default).  Copies are found by
     comparing all columns, so measures left out here are the only ones not shuffled.
+    ``views`` names columns of ``sources`` to keep, which tell its loads apart.
 
-    Columns: Snapshot_Date, Source_Date and the lot columns.  Only the loads
+    Columns: Snapshot_Date, Source_Date, the lot columns and the views.  Only the loads
     that serve some requested run date are read: for given dates their
     source dates (one value per day) become a literal filter that prunes
     dated partitions, and a semi-join on the load keys drops superseded
@@ -179,7 +180,7 @@ def merge_holdings(lots: DataFrame, dates: DateList = None, sources: DataFrame |
     """
     wanted = as_dates(dates)
     src = (fund_sources(lots, wanted) if sources is None else sources).select(
-        "Snapshot_Date", "ETF_Ticker", "Source_Date", "loaded_at")
+        "Snapshot_Date", "ETF_Ticker", "Source_Date", "loaded_at", *views)
     keys = src.select("ETF_Ticker", "Source_Date", "loaded_at").distinct()
     columns = [c for c in LOT_COLUMNS if measures is None or c in LOT_NAMES or c in measures]
     body = _lots_of(lots, keys, wanted, columns)
@@ -188,7 +189,7 @@ def merge_holdings(lots: DataFrame, dates: DateList = None, sources: DataFrame |
     body = body.join(keys, ["ETF_Ticker", "Source_Date", "loaded_at"])
     body = dedupe_lots(body.select("Source_Date", *columns))
     joined = src.join(body, ["ETF_Ticker", "Source_Date", "loaded_at"])
-    return joined.select("Snapshot_Date", "Source_Date", *columns)
+    return joined.select("Snapshot_Date", "Source_Date", *columns, *views)
 
 
 def snapshots_of(lots: DataFrame, *dates) -> list[DataFrame]:
@@ -205,12 +206,12 @@ def normalize_positions(lots: DataFrame) -> DataFrame:
 
 
 def snapshot(lots: DataFrame, dates: DateList = None, sources: DataFrame | None = None,
-             measures: Sequence[str] | None = None) -> DataFrame:
+             measures: Sequence[str] | None = None, views: Sequence[str] = ()) -> DataFrame:
     """snapshot(D) for every run date (or the given ones), positions cleaned.
 
     ``measures`` needs to hold Shares where it is given (see ``merge_holdings``).
     """
-    return normalize_positions(merge_holdings(lots, dates, sources, measures))
+    return normalize_positions(merge_holdings(lots, dates, sources, measures, views))
 
 
 def report_as_of(reports: DataFrame) -> DataFrame:
@@ -236,10 +237,14 @@ def fund_as_of(snap: DataFrame, reports: DataFrame) -> DataFrame:
         "Snapshot_Date", "ETF_Ticker", "As_Of_Date")
 
 
-def security_totals(snap: DataFrame) -> DataFrame:
-    """Shares summed per run date and security (partial aggregation first)."""
-    return (snap.groupBy("Snapshot_Date", "Holding_Ticker")
-            .agg(exact_sum("Shares").alias("Total_Market_Shares")))
+def security_totals(snap: DataFrame, views: Sequence[str] = ()) -> DataFrame:
+    """Shares summed per run date and security (partial aggregation first).
+
+    With ``views``, which are boolean columns, there is one total for each, of the
+    lots where it is true; it is NULL if there are none.
+    """
+    totals = [exact_sum(F.when(F.col(v), F.col("Shares"))).alias(f"{v}_Total") for v in views]
+    return snap.groupBy("Snapshot_Date", "Holding_Ticker").agg(*totals or [exact_sum("Shares").alias("Total_Market_Shares")])
 
 
 def contribution_ratio(snap: DataFrame) -> DataFrame:

@@ -102,3 +102,17 @@ def test_a_late_first_load_counts_from_the_evening_it_arrived(spark):
     lots = spark.createDataFrame([lot(D1, "F", "A", 1.0, 1, 4), lot(D2, "G", "A", 1.0, 1, 4), lot(D3, "G", "A", 1.0, 1, 9)], LOT_SCHEMA)
     found = {(r.Snapshot_Date, r.ETF_Ticker, r.Source_Date) for r in snapshot.fund_sources_that_evening(lots).collect()}
     assert found == {(D2, "F", D1), (D3, "F", D1), (D2, "G", D2), (D3, "G", D2)}
+
+
+def test_new_totals_are_computed_once_for_an_upsert(spark, tmp_path):
+    computed, hist = spark.sparkContext.accumulator(0), str(tmp_path / "h")
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    jobs.import_history(stored(spark), hist)
+    rows = stored(spark).mapInPandas(counted, HIST_SCHEMA)
+    assert totals(jobs.upsert_stored_history(spark, hist, rows, str(tmp_path / "s"))) == {(D1, "OLD"): 5.0}
+    assert computed.value == 1
