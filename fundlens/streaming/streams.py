@@ -78,9 +78,12 @@ def run_clean_stream(spark: SparkSession, landing: str, schema: StructType, out:
     files = reader.parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run = plan_clean(batch)
-        _write_committed(run.lots, out, batch_id, "lots")
-        _write_committed(run.freshness, out, batch_id, "freshness")
+        run = plan_clean(batch, persist=True)
+        try:
+            _write_committed(run.lots, out, batch_id, "lots")
+            _write_committed(run.freshness, out, batch_id, "freshness")
+        finally:
+            run.unpersist()
 
     q = (files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).queryName("clean").start())

@@ -12,6 +12,8 @@ import zipfile
 import pytest
 
 from fundlens.plans.cleaning import plan_clean
+from fundlens.sources import raw_files
+from fundlens.streaming import streams
 
 RUN = dt.date(2026, 5, 7)  # a Thursday: the expected as-of date is 2026-05-06
 
@@ -195,3 +197,23 @@ def test_raw_folder_source_reads_nested_files(spark, tmp_path):
     assert [(r.ETF_Ticker, r.Holding_Ticker, r.Shares, r.Snapshot_Date) for r in lots] == [
         ("QWER", "Z1", 5.0, RUN)]
     assert [r.Status for r in run.freshness.collect()] == ["fresh"]
+
+
+def test_stream_opens_each_workbook_once(spark, tmp_path, monkeypatch):
+    """Lots, freshness rows, headers and dates of a batch share one reading of its files."""
+    read, log = raw_files.read_first_sheet, str(tmp_path / "opened")
+
+    def logged(data):
+        with open(log, "a") as f:
+            f.write("x")
+        return read(data)
+
+    monkeypatch.setattr(raw_files, "read_first_sheet", logged)
+    rows = [(i, p, RUN, dt.datetime(2026, 5, 7, 6, 0), len(c), bytearray(c)) for i, p, c in FILES]
+    files = spark.createDataFrame(rows, "file_id long, path string, run_date date, fetched_at timestamp, length long, content binary")
+    files.coalesce(1).write.parquet(f"{tmp_path}/landing/first")
+    streams.run_clean_stream(spark, f"{tmp_path}/landing/*", files.schema, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    with open(log) as f:
+        assert f.read() == "x"
+    monkeypatch.undo()
+    assert sorted(streams.cleaned_lots(spark, f"{tmp_path}/out").collect()) == sorted(plan_clean(files).lots.collect())
