@@ -100,3 +100,12 @@ def test_rounding_bound_holds():
     whole, scale, error = embedding_dedup.quantise(unit)
     near = (whole * scale[:, None]) @ (whole * scale[:, None]).T
     assert (np.abs(unit @ unit.T - near) <= error[:, None] * (1 + error) + error + 1e-12).all()
+
+
+def test_prefixes_and_cells_are_stored_once(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "a b c d e g")], "doc_id long, text string")
+    stored, checkpoint = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda df, *a, **k: stored.append(df.columns) or checkpoint(df, *a, **k))
+    found = {r.doc_id: r.component_id for r in near_duplicate_classes(rows, 4, 50).collect()}
+    assert found == {1: 1, 2: 1, 3: 1}
+    assert sum("cells" in c or "prefix" in c for c in stored) == 1
