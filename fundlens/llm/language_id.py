@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundlens.llm.texts import other_columns, slices, utf8
+from fundlens.llm.texts import other_columns, put_text_back, slices, utf8
 
 SEGMENT = 64
 UNDETERMINED = "und"
@@ -207,9 +207,9 @@ def identify_languages(docs: DataFrame, net: ByteNetwork | None, keep_text: bool
     Needs ``doc_id`` and ``text``.  Returns doc_id, lang_pred, score and
     ``rest``, a struct of all other columns (with the text, if asked).
     """
-    used = ("doc_id",) if keep_text else ("doc_id", "text")
+    returned = ("rest", "text") if keep_text else ("rest",)
     rows = docs.select("doc_id", F.col("text").cast("string"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"),
-                       other_columns(docs, *used))
+                       other_columns(docs, "doc_id", "text"))
     known = docs.sparkSession.sparkContext.broadcast(net)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,8 +222,10 @@ def identify_languages(docs: DataFrame, net: ByteNetwork | None, keep_text: bool
                 p = predict(own, *utf8(part.column("text")))
                 name = np.where(lettered, np.array(own.languages, dtype=object)[p.argmax(axis=1)], UNDETERMINED)
                 score = np.where(lettered, np.minimum(1, p.max(axis=1)), 0.0)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(name.tolist(), pa.string()), pa.array(score), part.column("rest")],
-                                             ["doc_id", "lang_pred", "score", "rest"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(name.tolist(), pa.string()), pa.array(score),
+                                              *(part.column(c) for c in returned)], ["doc_id", "lang_pred", "score", *returned])
 
-    schema = T.StructType([rows.schema["doc_id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), rows.schema["rest"]])
-    return rows.mapInArrow(run, schema)
+    schema = T.StructType([rows.schema["doc_id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+                           *(rows.schema[c] for c in returned)])
+    found = rows.mapInArrow(run, schema)
+    return put_text_back(found, docs) if keep_text else found

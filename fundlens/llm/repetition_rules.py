@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlens.llm.suffixes import longest_repeats, suffix_array
-from fundlens.llm.texts import mix, other_columns, slices, span_hashes, utf8, words
+from fundlens.llm.texts import mix, other_columns, put_text_back, slices, span_hashes, utf8, words
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -88,11 +88,12 @@ def apply_repetition_rules(docs: DataFrame, min_words: int = 10, max_covered: fl
         for part in slices(batches):
             found = measure(*utf8(part.column("text")), min_words)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(found[m].astype(np.int64)) for m in MEASURES),
-                                              part.column("rest")], ["doc_id", *MEASURES, "rest"])
+                                              *(part.column(c) for c in returned)], ["doc_id", *MEASURES, *returned])
 
-    used = ("doc_id",) if keep_text else ("doc_id", "text")
-    rows = docs.select("doc_id", F.col("text").cast("string"), other_columns(docs, *used))
-    schema = T.StructType([rows.schema["doc_id"], *(T.StructField(m, T.LongType()) for m in MEASURES), rows.schema["rest"]])
+    returned = ("rest", "text") if keep_text else ("rest",)
+    rows = docs.select("doc_id", F.col("text").cast("string"), other_columns(docs, "doc_id", "text"))
+    schema = T.StructType([rows.schema["doc_id"], *(T.StructField(m, T.LongType()) for m in MEASURES), *(rows.schema[c] for c in returned)])
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     kept = ~failed & (F.col("covered_words") <= max_covered * F.col("n_words")) & (F.col("longest_repeat") <= max_repeat * F.col("n_words"))
-    return rows.mapInArrow(run, schema).withColumn("base_failed", failed).withColumn("kept", kept)
+    measured = rows.mapInArrow(run, schema)
+    return (put_text_back(measured, docs) if keep_text else measured).withColumn("base_failed", failed).withColumn("kept", kept)
